@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from pantry.functions.countries import collapse_multivalued
 from pantry.functions.text import null_if_sentinel, trim_blanks
-
-# Fixed-size lookup tables above this many rows are left to the planner.
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-
-
-def _bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Broadcasts a lookup table only after checking its size."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
+from pantry.operators.joins import lookup_join
 
 def unique_aliases(aliases: DataFrame, alias_col: str = "alias", canonical_col: str = "canonical") -> DataFrame:
     """One row per alias whose rows agree on the canonical name (a NULL canonical is a
@@ -39,8 +31,8 @@ def resolve_aliases(
     Cells with no alias pass through unchanged; an alias with a NULL canonical makes the
     cell NULL. Row count is unchanged.
     """
-    table = _bounded(unique_aliases(aliases, alias_col, canonical_col))
-    joined = df.join(table, df[col] == table["_alias"], "left")
+    table = unique_aliases(aliases, alias_col, canonical_col)
+    joined = lookup_join(df, table, col, "_alias", "left")
     resolved = F.when(F.col("_alias").isNotNull(), F.col("_canonical")).otherwise(F.col(col))
     return joined.withColumn(col, resolved).drop("_alias", "_canonical")
 
@@ -54,7 +46,8 @@ def prune_rare_values(df: DataFrame, col: str, share: float = 0.001, sep: str =
     becomes NULL; parts never seen as whole cells are kept; no row is dropped.
 
     Work happens on the distinct cells: counts are pre-aggregated map-side, the rewrite
-    table has one row per distinct cell, and it is joined back to the rows.
+    table has one row per distinct cell, and it is joined back to the rows with a
+    size-checked lookup join, so a dominant country never lands in one task.
     """
     per_mille = int(round(1 / share)) if share > 0 else 0
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -74,7 +67,7 @@ def prune_rare_values(df: DataFrame, col: str, share: float = 0.001, sep: str =
         ).alias("_pruned")
     )
     rewrite = cells.join(rebuilt, "_cell", "left")
-    out = df.join(rewrite, df[col] == rewrite["_cell"], "left")
+    out = lookup_join(df, rewrite, col, "_cell", "left")
     return out.withColumn(col, F.col("_pruned")).drop("_cell", "_pruned")
 
 
@@ -82,8 +75,8 @@ def encode_by_dimension(
     df: DataFrame, col: str, dim: DataFrame, key_col: str = "country", id_col: str = "id", as_type: str = "double"
 ) -> DataFrame:
     """Replaces a name by its id in the dimension; no match gives NULL."""
-    table = _bounded(dim.select(F.col(key_col).alias("_key"), F.col(id_col).alias("_id")).dropDuplicates(["_key"]))
-    joined = df.join(table, df[col] == table["_key"], "left")
+    table = dim.select(F.col(key_col).alias("_key"), F.col(id_col).alias("_id")).dropDuplicates(["_key"])
+    joined = lookup_join(df, table, col, "_key", "left")
     return joined.withColumn(col, F.col("_id").cast(as_type)).drop("_key", "_id")
 
 

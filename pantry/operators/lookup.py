@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantry.operators.joins import lookup_join
+
 FOUND, MISSING = "product found", "product not found"
 
 
@@ -32,12 +34,13 @@ def lookup_products(codes: DataFrame, products: DataFrame, fields=("product_name
     """One row per (requested code, matching product row) with status 1, and one
     not-found envelope (status 0, NULL fields) per code with no match.
 
-    Found rows come from an inner join, which adaptive execution may split when one code
-    carries a large share of the products; missing codes come from an anti join against
-    the distinct product codes.
+    Found rows come from a size-checked lookup join of the products against the distinct
+    requested codes (broadcast when bounded, else salted so a code carrying a large share
+    of the products is spread over many tasks); missing codes come from an anti join
+    between the distinct requested and the distinct product codes.
     """
     codes = codes.select("code").distinct()
-    found = products.join(codes, "code", "inner").select(
+    found = lookup_join(products, codes, "code", "code", "inner").select(
         "code", F.lit(1).alias("status"), F.lit(FOUND).alias("status_verbose"), *fields
     )
     known = products.select("code").distinct()
@@ -52,7 +55,7 @@ def lookup_products(codes: DataFrame, products: DataFrame, fields=("product_name
 
 def found_rows(codes: DataFrame, products: DataFrame) -> DataFrame:
     """Product rows whose code was requested (a semi join)."""
-    return products.join(codes.select("code").distinct(), "code", "left_semi")
+    return lookup_join(products, codes.select("code").distinct(), "code", "code", "left_semi")
 
 
 def missing_codes(codes: DataFrame, products: DataFrame) -> DataFrame:

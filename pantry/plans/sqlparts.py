@@ -78,3 +78,39 @@ def normalized_country(x: str) -> str:
     nulled = f"(CASE WHEN {missing(x)} THEN NULL ELSE lower({x}) END)"
     stripped = f"regexp_replace({nulled}, '(^|[^\\p{{L}}\\p{{N}}_])[\\p{{L}}\\p{{N}}_]{{2}}:([\\p{{L}}\\p{{N}}_])', '\\1\\2', 'g')"
     return trim_ws(stripped)
+
+
+def joined(tags: str, sep: str = ", ") -> str:
+    return f"array_to_string({tags}, {sql_str(sep)})"
+
+
+def strip_prefixes(x: str) -> str:
+    """Two word characters that start a word, a colon and the blanks after it become one blank."""
+    return f"regexp_replace({x}, '(^|[^\\p{{L}}\\p{{N}}_])[\\p{{L}}\\p{{N}}_]{{2}}:\\s*', '\\1 ', 'g')"
+
+
+def record_words(x: str) -> str:
+    """A JSON record re-rendered compactly (escapes decoded, key order kept), lower-cased,
+    JSON null as the word none, punctuation to blanks, blanks squeezed and trimmed."""
+    rendered = f"coalesce(CAST(try_cast({x} AS JSON) AS VARCHAR), {x})"
+    text = f"replace({rendered}, '\\\"', '\"')"
+    text = f"regexp_replace({text}, '(^|[^A-Za-z0-9_])null([^A-Za-z0-9_]|$)', '\\1none\\2', 'g')"
+    text = f"regexp_replace({text}, '(^|[^A-Za-z0-9_])null([^A-Za-z0-9_]|$)', '\\1none\\2', 'g')"
+    words = f"trim(regexp_replace({punct(f'lower({text})')}, '\\s+', ' ', 'g'))"
+    return f"(CASE WHEN {missing(x)} THEN 'empty' ELSE {words} END)"
+
+
+def text_columns_sql() -> dict[str, str]:
+    """The ten cleaned model-text columns over raw product fields."""
+    return {
+        "name": punct(placeholder("lower(product_name)")),
+        "ecoscore_data": record_words("ecoscore_data"),
+        "food_group": punct(placeholder(tags_joined("food_groups_tags"))),
+        "nutrient_level": punct(placeholder(tags_joined("nutrient_levels_tags"))),
+        "categories": punct(placeholder(english("categories_tags"))),
+        "stores": punct(f"lower({placeholder('stores')})"),
+        "main_category": punct(placeholder("replace(compared_to_category, 'en:', ' ')")),
+        "keywords": punct(placeholder("replace(array_to_string(_keywords, ' '), ',', '')")),
+        "packaging": punct(placeholder(f"replace({strip_prefixes(joined('packaging_tags'))}, ',', '')")),
+        "ingredients": punct(placeholder(english("ingredients_tags"))),
+    }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,17 +29,21 @@ def with_envelope(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     return bodies.withColumn(ENVELOPE, env).withColumn(PRODUCT, parse_object(F.try_element_at(F.col(ENVELOPE), F.lit("product"))))
 
 
-def envelopes(parsed: DataFrame, keep=("response_id", "fetched_at")) -> DataFrame:
-    """One row per usable body with the envelope and the main product fields."""
+def _envelope_columns(keep=("response_id", "fetched_at")) -> list:
     env, prod = F.col(ENVELOPE), F.col(PRODUCT)
-    return parsed.filter(env.isNotNull()).select(
-        *keep,
+    return [
+        *[F.col(k) for k in keep],
         value_text(env, "code").alias("code"),
         value_text(env, "status").try_cast("int").alias("status"),
         value_text(env, "status_verbose").alias("status_verbose"),
         prod.isNotNull().alias("has_product"),
         *typed_record(prod, ("product_name", "ecoscore_score", "ecoscore_tags", "last_modified_t")),
-    )
+    ]
+
+
+def envelopes(parsed: DataFrame, keep=("response_id", "fetched_at")) -> DataFrame:
+    """One row per usable body with the envelope and the main product fields."""
+    return parsed.filter(F.col(ENVELOPE).isNotNull()).select(*_envelope_columns(keep))
 
 
 def rejected_bodies(parsed: DataFrame, keep=("response_id", "body")) -> DataFrame:
@@ -47,3 +53,32 @@ def rejected_bodies(parsed: DataFrame, keep=("response_id", "body")) -> DataFram
 def found_products(parsed: DataFrame, keep=("response_id",)) -> DataFrame:
     """Typed product rows of the bodies that hold a product object."""
     return parsed.filter(F.col(PRODUCT).isNotNull()).select(*keep, *typed_record(F.col(PRODUCT)))
+
+
+@dataclass
+class ConsolidateResult:
+    envelopes: DataFrame
+    rejected: DataFrame
+    n_good: int
+    n_bad: int
+
+
+def consolidate(parsed: DataFrame, out_dir: str, key: str = "response_id", body_col: str = "body") -> ConsolidateResult:
+    """Writes the envelopes of usable bodies and the rejected bodies (with ``key``) in
+    one pass, as ``<out_dir>/_table=envelopes`` and ``<out_dir>/_table=rejected``."""
+    spark = parsed.sparkSession
+    bad = F.col(ENVELOPE).isNull()
+    env = envelopes(parsed)
+    combined = parsed.select(
+        "*",
+        F.when(bad, F.col(body_col)).alias("_rejected_body"),
+        F.when(bad, F.lit("rejected")).otherwise(F.lit("envelopes")).alias("_table"),
+    )
+    cols = env.columns
+    rows = combined.select(*_envelope_columns(), "_rejected_body", "_table")
+    rows.write.mode("errorifexists").partitionBy("_table").parquet(out_dir)
+    written = spark.read.parquet(out_dir)
+    good = written.filter(F.col("_table") == "envelopes").select(*cols)
+    rejected = written.filter(F.col("_table") == "rejected").select(key, F.col("_rejected_body").alias(body_col))
+    counts = {r["_table"]: r["n"] for r in written.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return ConsolidateResult(good, rejected, counts.get("envelopes", 0), counts.get("rejected", 0))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantry.functions.text import col_
+from pantry.sources.records import STRICT_JSON
 
 
 def parse_code_list(body) -> Column:
     """The codes of a body that is exactly one JSON array, as written (no trimming or
     padding); NULL when the body is not one array."""
-    wrapped = F.from_json(F.concat(F.lit("["), col_(body), F.lit("]")), "array<array<string>>")
+    wrapped = F.from_json(F.concat(F.lit("["), col_(body), F.lit("]")), "array<array<string>>", STRICT_JSON)
     return F.when(F.size(wrapped) == 1, wrapped[0])
 
 

@@ -35,3 +35,44 @@ def with_row_identity(df: DataFrame) -> DataFrame:
 
 def drop_row_identity(df: DataFrame) -> DataFrame:
     return df.drop(ROW_FILE, ROW_INDEX)
+
+
+def table_root(spark: SparkSession, name: str) -> str:
+    """The stable folder of a published table below the shared storage root."""
+    from pantry.session import storage_root
+
+    return f"{storage_root(spark)}/tables/{name}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version folder (``v=...`` holding ``_SUCCESS``) of a table."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("v=")),
+        reverse=True,
+    )
+    jvm = spark.sparkContext._jvm
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
+            return f"{root}/{name}"
+    return None
+
+
+def publish_version(df: DataFrame, root: str) -> DataFrame:
+    """Writes ``df`` as a new version of the table at ``root`` and returns the current
+    version read back. Versions are only added, never rewritten: a reader always sees
+    the newest complete version, so a failed write leaves the previous one current."""
+    import time
+    import uuid
+
+    version = f"{root}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    return df.sparkSession.read.parquet(current_version(df.sparkSession, root))
