@@ -19,4 +19,6 @@ def mismatch_pct(a, b) -> Column:
     pa, pb = F.rpad(a, n, " "), F.rpad(b, n, " ")
     positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
     differ = F.size(F.filter(positions, lambda i: F.substr(pa, i, F.lit(1)) != F.substr(pb, i, F.lit(1))))
-    return F.when(n == 0, F.lit(0.0)).otherwise(100.0 * differ / n)
+    pct = F.when(n == 0, F.lit(0.0)).otherwise(100.0 * differ / n)
+    # greatest() skips NULLs, so a NULL label must be caught before it.
+    return F.when(a.isNotNull() & b.isNotNull(), pct)

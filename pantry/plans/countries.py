@@ -85,7 +85,7 @@ rare AS (
   ) cnt, tot WHERE v IS NOT NULL AND k * {per_mille} < t
 ),
 pr AS (
-  SELECT res.*, list_filter(list_transform(string_split(rc, ','), x -> {part}), x -> NOT list_contains(rare.rl, x)) AS kept
+  SELECT res.*, list_filter(list_transform(string_split(rc, ','), lambda x: {part}), lambda x: NOT list_contains(rare.rl, x)) AS kept
   FROM res, rare
 ),
 pruned AS (

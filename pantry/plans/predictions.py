@@ -88,9 +88,9 @@ def evaluate_score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mismatch_sql(a: str, b: str) -> str:
-    n = f"greatest(length({a}), length({b}))"
+    n = f"CAST(greatest(length({a}), length({b})) AS INTEGER)"
     pa, pb = f"rpad({a}, {n}, ' ')", f"rpad({b}, {n}, ' ')"
-    differ = f"len(list_filter(range(1, {n} + 1), i -> substr({pa}, i, 1) <> substr({pb}, i, 1)))"
+    differ = f"len(list_filter(range(1, {n} + 1), lambda i: substr({pa}, i, 1) <> substr({pb}, i, 1)))"
     return f"(CASE WHEN {a} IS NULL OR {b} IS NULL THEN NULL WHEN {n} = 0 THEN 0.0 ELSE 100.0 * {differ} / {n} END)"
 
 

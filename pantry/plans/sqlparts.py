@@ -63,7 +63,7 @@ def backfilled(tags: str, score_text: str) -> str:
 
 
 def english(tags: str) -> str:
-    return f"array_to_string(list_transform(list_filter({tags}, x -> starts_with(x, 'en:')), x -> regexp_extract(x, '[^:]*$')), ', ')"
+    return f"array_to_string(list_transform(list_filter({tags}, lambda x: starts_with(x, 'en:')), lambda x: regexp_extract(x, '[^:]*$')), ', ')"
 
 
 def tags_joined(tags: str) -> str:
@@ -90,14 +90,19 @@ def strip_prefixes(x: str) -> str:
 
 
 def record_words(x: str) -> str:
-    """A JSON record re-rendered compactly (escapes decoded, key order kept), lower-cased,
-    JSON null as the word none, punctuation to blanks, blanks squeezed and trimmed."""
-    rendered = f"coalesce(CAST(try_cast({x} AS JSON) AS VARCHAR), {x})"
-    text = f"replace({rendered}, '\\\"', '\"')"
-    text = f"regexp_replace({text}, '(^|[^A-Za-z0-9_])null([^A-Za-z0-9_]|$)', '\\1none\\2', 'g')"
-    text = f"regexp_replace({text}, '(^|[^A-Za-z0-9_])null([^A-Za-z0-9_]|$)', '\\1none\\2', 'g')"
-    words = f"trim(regexp_replace({punct(f'lower({text})')}, '\\s+', ' ', 'g'))"
-    return f"(CASE WHEN {missing(x)} THEN 'empty' ELSE {words} END)"
+    """A JSON record as its words: every key (not array positions) and every leaf value
+    in document order, strings decoded, JSON null as the word none; then lower-cased,
+    punctuation to blanks, blanks squeezed and trimmed. Text that is not valid JSON is
+    used as it is."""
+    key = "(CASE WHEN ends_with(j.fullkey, ']') THEN '' ELSE coalesce(j.key, '') END)"
+    leaf = (
+        "(CASE j.type WHEN 'VARCHAR' THEN json_extract_string(j.value, '$') WHEN 'NULL' THEN 'none' "
+        "WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE CAST(j.value AS VARCHAR) END)"
+    )
+    words = f"(SELECT string_agg({key} || ' ' || {leaf}, ' ' ORDER BY j.id) FROM json_tree(CASE WHEN json_valid({x}) THEN {x} END) j)"
+    text = f"lower(coalesce({words}, {x}))"
+    squeezed = f"trim(regexp_replace({punct(text)}, '\\s+', ' ', 'g'))"
+    return f"(CASE WHEN {missing(x)} THEN 'empty' ELSE {squeezed} END)"
 
 
 def text_columns_sql() -> dict[str, str]:
