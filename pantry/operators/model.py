@@ -92,8 +92,9 @@ def select_best(
 
 
 def default_grid(lr: LinearRegression) -> list:
-    """Ridge strengths from none to strong, plain least squares first."""
-    return ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1, 1.0]).addGrid(lr.elasticNetParam, [0.0]).build()
+    """Penalties from strong to weak, lasso before ridge, so that a tie (or a small,
+    noisy validation split) keeps the simpler model."""
+    return ParamGridBuilder().addGrid(lr.regParam, [1.0, 0.1, 0.01]).addGrid(lr.elasticNetParam, [1.0, 0.0]).build()
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:

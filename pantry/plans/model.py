@@ -20,7 +20,7 @@ from pantry.operators.model import (
     select_best,
     tokens,
 )
-from pantry.operators.model import text_hasher
+from pantry.operators.model import TEXT_FEATURES, text_hasher
 from pantry.plans.cleaning import clean_product_rows, country_tables
 from pantry.plans.common import products
 from pantry.plans.dataset import build_dataset
@@ -44,9 +44,9 @@ def _balanced(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return build_dataset(raw, aliases, dim, out).withColumn("_row", F.monotonically_increasing_id())
 
 
-def _fit(spark: SparkSession, data_dir: str, job: str):
+def _fit(spark: SparkSession, data_dir: str, job: str, text_cols=MODEL_TEXT):
     out = new_run_dir(spark, job)
-    data = with_tokens(_balanced(spark, data_dir, f"{out}/data")).withColumn("_label", F.col(LABEL).cast("double"))
+    data = with_tokens(_balanced(spark, data_dir, f"{out}/data"), text_cols).withColumn("_label", F.col(LABEL).cast("double"))
     pipeline, lr = regression_pipeline(FEATURES, "_tokens", "_label")
     selection = select_best(
         pipeline, default_grid(lr), data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid"), "_label"
@@ -82,10 +82,11 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.candidates
 
 
-def predict_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_grades(spark: SparkSession, data_dir: str, text_cols=MODEL_TEXT) -> DataFrame:
     """Test and valid rows scored by the saved and reloaded model, all columns kept,
-    written as JSON Lines per split."""
-    out, data, selection = _fit(spark, data_dir, "predict_grades")
+    written as JSON Lines per split. ``text_cols`` picks the texts the model reads;
+    adding the calculation record lets it read the grade it predicts."""
+    out, data, selection = _fit(spark, data_dir, "predict_grades", text_cols)
     reloaded = save_and_reload(selection.model, f"{out}/model")
     scored = _score(reloaded, data)
     if not same_predictions(_score(selection.model, data), scored, ["split", "_row"]):
