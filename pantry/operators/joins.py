@@ -32,14 +32,18 @@ def lookup_join(
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    rows_at_most: int | None = None,
 ) -> DataFrame:
     """Joins ``big`` to a lookup table on big[big_key] == small[small_key].
 
+    ``rows_at_most`` is a known bound on the lookup table's rows (for example the row
+    count of a materialized table it was derived from); without it the rows are counted.
     Column names of the two sides must not clash (except for the key when it has the
     same name on both sides, which then appears once for left, semi and anti joins).
     """
     same = big_key == small_key
-    if fits(small, max_broadcast_rows):
+    small_enough = rows_at_most <= max_broadcast_rows if rows_at_most is not None else fits(small, max_broadcast_rows)
+    if small_enough:
         on = big_key if same else big[big_key] == small[small_key]
         return big.join(F.broadcast(small), on, how)
     salted_big = big.withColumn("_salt_l", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))

@@ -14,7 +14,7 @@ from pantry.functions.countries import normalize_country
 from pantry.functions.grades import backfill_grade, grade_code
 from pantry.functions.numeric import clamp_score
 from pantry.operators.countries import encode_countries as encode_ids
-from pantry.operators.countries import prune_rare_values, resolve_aliases
+from pantry.operators.countries import prune_countries, resolve_aliases
 from pantry.operators.joins import lookup_join
 from pantry.plans import sqlparts as q
 from pantry.plans.cleaning import country_tables
@@ -36,8 +36,7 @@ def resolve_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_rare_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias-resolved country cells with values rarer than one in a thousand rows removed."""
     aliases, _ = country_tables(spark, data_dir)
-    resolved = resolve_aliases(_normalized(spark, data_dir), "countries", aliases)
-    return prune_rare_values(resolved, "countries", RARE_SHARE)
+    return prune_countries(_normalized(spark, data_dir), "countries", aliases, RARE_SHARE)
 
 
 def encode_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pantry.operators.sampling import class_counts_by, shuffle_rows, stratified_
 from pantry.plans.cleaning import clean_product_rows, country_tables, encode_products
 from pantry.plans.common import products, table
 from pantry.schema import FEATURES, KEPT_FIELDS, LABEL, PRODUCT_COLUMNS, ROW_ID
-from pantry.session import new_run_dir
+from pantry.session import materialize, new_run_dir
 from pantry.sources import dump
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,8 @@ def thin_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
 def _encoded_split(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases, dim = country_tables(spark, data_dir)
     encoded = encode_products(products(spark, data_dir, with_row_id=True), aliases, dim, keep=ROW_ID)
-    return with_split(encoded, F.col("ecoscore_score"))
+    numeric = encoded.select(*ROW_ID, "code", LABEL, "ecoscore_score", *FEATURES)
+    return materialize(with_split(numeric, F.col("ecoscore_score")))
 
 
 def fit_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +129,13 @@ def class_counts_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare(clean: DataFrame, seed: int = SEED) -> DataFrame:
     """Split clean rows and make them ready for training.
 
-    Medians are fitted on train before thinning. Train and test rows get clamped
-    scores, nine in ten unscored rows dropped, imputed features and grades back-filled
-    from the score; valid rows are only imputed. Unassigned rows are dropped.
+    The split rows are materialized first, since the medians, the thinning ranks and
+    the output all read them. Medians are fitted on train before thinning. Train and
+    test rows get clamped scores, nine in ten unscored rows dropped, imputed features
+    and grades back-filled from the score; valid rows are only imputed. Unassigned rows
+    are dropped.
     """
-    split = with_split(clean, F.col("ecoscore_score"), seed).filter(F.col("split") != UNASSIGNED)
+    split = materialize(with_split(clean, F.col("ecoscore_score"), seed).filter(F.col("split") != UNASSIGNED))
     medians = fit(split.filter(F.col("split") == "train"), FEATURES)
     train_test = F.col("split").isin("train", "test")
     clamped = split.withColumn("ecoscore_score", F.when(train_test, clamp(F.col("ecoscore_score"))).otherwise(F.col("ecoscore_score")))

@@ -65,3 +65,11 @@ def write_mode(path: str, mode: str) -> str:
     if mode == "overwrite" and not created_here(path):
         raise ValueError(f"refusing to overwrite {path}: it was not created by this run")
     return mode
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage with a reliable checkpoint in the shared
+    storage folder, so later plans (and retried tasks) read the saved result instead of
+    recomputing it."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
