@@ -10,18 +10,19 @@ from pantry.functions.text import null_if_sentinel, trim_blanks
 from pantry.operators.joins import lookup_join
 from pantry.session import materialize
 
+
 def unique_aliases(aliases: DataFrame, alias_col: str = "alias", canonical_col: str = "canonical") -> DataFrame:
     """One row per alias whose rows agree on the canonical name (a NULL canonical is a
     value too). Exactly repeated rows count once; conflicting aliases are left out."""
-    return (
-        aliases.groupBy(alias_col)
-        .agg(
-            F.count_distinct(F.struct(F.col(canonical_col))).alias("_targets"),
-            F.first(canonical_col, ignorenulls=False).alias("_canonical"),
-        )
-        .filter(F.col("_targets") == 1)
-        .select(F.col(alias_col).alias("_alias"), F.col("_canonical"))
+    canonical = F.col(canonical_col)
+    per_alias = aliases.groupBy(alias_col).agg(
+        F.min(canonical).alias("_lo"),
+        F.max(canonical).alias("_hi"),
+        F.count_if(canonical.isNull()).alias("_nulls"),
+        F.count(F.lit(1)).alias("_rows"),
     )
+    agree = ((F.col("_nulls") == 0) & (F.col("_lo") == F.col("_hi"))) | (F.col("_nulls") == F.col("_rows"))
+    return per_alias.filter(agree).select(F.col(alias_col).alias("_alias"), F.col("_lo").alias("_canonical"))
 
 
 def resolve_aliases(
@@ -94,16 +95,23 @@ def encode_by_dimension(
 def cell_counts(df: DataFrame, col: str) -> DataFrame:
     """Rows per distinct cell of ``col`` (``_src``, ``_w``), counted map-side and
     materialized, so the per-cell steps after it never rescan the rows."""
-    return materialize(df.groupBy(F.col(col).alias("_src")).agg(F.count(F.lit(1)).alias("_w")))
+    return materialize(df.groupBy(F.col(col).alias("_src")).agg(F.count(F.lit(1)).alias("_w")), "country_cells")
 
 
-def country_cell_mapping(counts: DataFrame, aliases: DataFrame, dim: DataFrame | None, share: float = 0.001) -> DataFrame:
+def country_cell_mapping(
+    counts: DataFrame, aliases: DataFrame, dim: DataFrame | None, share: float = 0.001, n_cells: int | None = None
+) -> DataFrame:
     """One row per distinct non-NULL normalized cell of :func:`cell_counts`: ``_src``
     (the cell), ``_resolved`` (alias-resolved), ``_pruned`` (rare values removed) and,
-    given a dimension, ``_cid`` (its id after lists become 'world' and sentinels NULL)."""
+    given a dimension, ``_cid`` (its id after lists become 'world' and sentinels NULL).
+
+    Every step works on distinct cells, whose number bounds every table here, so the
+    small joins broadcast without counting again.
+    """
+    n_cells = counts.count() if n_cells is None else n_cells
     resolved = resolve_aliases(counts.withColumn("_resolved", F.col("_src")), "_resolved", aliases)
     rewrite = rare_value_rewrites(resolved, "_resolved", "_w", share)
-    pruned = resolved.join(rewrite, resolved["_resolved"] == rewrite["_rw_cell"], "left")
+    pruned = lookup_join(resolved, rewrite, "_resolved", "_rw_cell", "left", rows_at_most=n_cells)
     pruned = pruned.withColumn("_pruned", F.col("_rw_pruned")).drop("_rw_cell", "_rw_pruned").filter(F.col("_src").isNotNull())
     if dim is None:
         return pruned.select("_src", "_resolved", "_pruned")
@@ -119,8 +127,9 @@ def encode_countries(df: DataFrame, col: str, aliases: DataFrame, dim: DataFrame
     take one lookup join against the per-cell mapping, whose size is bounded by the
     number of distinct cells."""
     counts = cell_counts(df, col)
-    mapping = country_cell_mapping(counts, aliases, dim, share).select("_src", "_cid")
-    joined = lookup_join(df, mapping, col, "_src", "left", rows_at_most=counts.count())
+    n_cells = counts.count()
+    mapping = country_cell_mapping(counts, aliases, dim, share, n_cells).select("_src", "_cid")
+    joined = lookup_join(df, mapping, col, "_src", "left", rows_at_most=n_cells)
     return joined.withColumn(col, F.col("_cid")).drop("_src", "_cid")
 
 
@@ -128,6 +137,7 @@ def prune_countries(df: DataFrame, col: str, aliases: DataFrame, share: float =
     """Normalized country cells alias-resolved and pruned of rare values, through the
     per-cell mapping (one lookup join on the rows)."""
     counts = cell_counts(df, col)
-    mapping = country_cell_mapping(counts, aliases, None, share).select("_src", "_pruned")
-    joined = lookup_join(df, mapping, col, "_src", "left", rows_at_most=counts.count())
+    n_cells = counts.count()
+    mapping = country_cell_mapping(counts, aliases, None, share, n_cells).select("_src", "_pruned")
+    joined = lookup_join(df, mapping, col, "_src", "left", rows_at_most=n_cells)
     return joined.withColumn(col, F.col("_pruned")).drop("_src", "_pruned")

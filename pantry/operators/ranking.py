@@ -2,7 +2,7 @@
 
 A plain ``row_number()`` over a whole group puts the group in one task. Here each row
 gets a 64-bit hash of (seed, stage, row identity); the hash's top bits cut every group
-into buckets that are ranges of the hash order. Rows are counted per (group, bucket),
+into buckets that are ranges of the hash order, as many as the largest group needs. Rows are counted per (group, bucket),
 running offsets are taken over that small table, and ``row_number`` runs inside each
 (group, bucket) only. offset + row number equals the rank in the whole group, with the
 work spread over as many tasks as there are buckets, however skewed the groups are.
@@ -10,6 +10,7 @@ work spread over as many tasks as there are buckets, however skewed the groups a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,9 @@ from pantry.schema import ROW_ID
 
 HASH = "_h"
 BUCKET = "_bucket"
+# Rows one window task sorts, at most about; and the most hash bits used for buckets.
+TARGET_BUCKET_ROWS = 1 << 20
+MAX_BUCKET_BITS = 20
 
 
 def with_random_key(df: DataFrame, seed: int, stage: str, id_cols: Sequence[str] = ROW_ID) -> DataFrame:
@@ -26,6 +30,13 @@ def with_random_key(df: DataFrame, seed: int, stage: str, id_cols: Sequence[str]
     return df.withColumn(HASH, F.xxhash64(F.lit(int(seed)), F.lit(stage), *[F.col(c) for c in id_cols]))
 
 
+def bucket_bits_for(largest_group: int, target_rows: int = TARGET_BUCKET_ROWS, max_bits: int = MAX_BUCKET_BITS) -> int:
+    """Hash bits that cut the largest group into buckets of about ``target_rows`` rows."""
+    if largest_group <= target_rows:
+        return 0
+    return min(max_bits, math.ceil(math.log2(largest_group / target_rows)))
+
+
 def rank_in_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -34,17 +45,21 @@ def rank_in_groups(
     rank_col: str = "rank",
     size_col: str | None = "group_size",
     id_cols: Sequence[str] = ROW_ID,
-    bucket_bits: int = 14,
+    target_bucket_rows: int = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Adds a 1-based random rank within each group (and optionally the group's size).
 
     The order is fixed by (seed, stage, row identity), so it is the same at any
-    partition count. ``group_cols`` may be empty for one global ranking.
+    partition count. ``group_cols`` may be empty for one global ranking. The number of
+    hash buckets follows the largest group (one small aggregation finds it), so each
+    window task sorts about ``target_bucket_rows`` rows however large a group grows.
     """
     group_cols = list(group_cols)
-    keyed = with_random_key(df, seed, stage, id_cols).withColumn(
-        BUCKET, F.shiftright(F.col(HASH), 64 - bucket_bits)
-    )
+    keyed = with_random_key(df, seed, stage, id_cols)
+    largest = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    bits = bucket_bits_for(largest, target_bucket_rows)
+    bucket = F.shiftright(F.col(HASH), 64 - bits) if bits else F.lit(0).cast("long")
+    keyed = keyed.withColumn(BUCKET, bucket)
     counts = keyed.groupBy(*group_cols, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
     offsets = counts.select(
@@ -53,9 +68,9 @@ def rank_in_groups(
         (F.sum("_n").over(by_group.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
         F.sum("_n").over(by_group).alias("_size"),
     ).fillna(0, subset=["_offset"])
-    # The count table has at most (groups x 2**bucket_bits) rows. Joining it on
-    # (group, bucket) shuffles the rows by the same keys the window needs, so the join
-    # and the window share one exchange (or adaptive execution broadcasts the table).
+    # The count table has at most (groups x buckets) rows. Joining it on (group, bucket)
+    # shuffles the rows by the same keys the window needs, so the join and the window
+    # share one exchange.
     offsets = offsets.select(*[F.col(c).alias("_k_" + c) for c in [*group_cols, BUCKET]], "_offset", "_size")
     cond = [keyed[c].eqNullSafe(offsets["_k_" + c]) for c in [*group_cols, BUCKET]]
     within = Window.partitionBy(*group_cols, BUCKET).orderBy(HASH, *id_cols)

@@ -48,6 +48,15 @@ def _split_products(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return with_split(products(spark, data_dir, with_row_id=True), parse_number("ecoscore_score"), seed)
 
 
+def _split_keys(spark: SparkSession, data_dir: str, extra=(), seed: int = SEED) -> DataFrame:
+    """Row identity, code, stratum, split and ``extra`` columns of every product row,
+    materialized: the steps after the split (thinning, balancing, audits) rank and count
+    these narrow rows instead of recomputing the split."""
+    df = products(spark, data_dir, with_row_id=True).select(*ROW_ID, "code", "ecoscore_score", "ecoscore_tags", *extra)
+    split = with_split(df, parse_number("ecoscore_score"), seed)
+    return materialize(split.select(*ROW_ID, "code", "stratum", "split", *[c for c in ("ecoscore_score", "ecoscore_tags", *extra)]))
+
+
 def shuffle_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product rows with a distinct random position 1..n."""
     df = products(spark, data_dir, with_row_id=True).select(*ROW_ID, "code", "last_modified_t")
@@ -73,7 +82,7 @@ def audit_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thin_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigned rows with nine in ten unscored rows of train and test dropped."""
-    assigned = _split_products(spark, data_dir).filter(F.col("split") != UNASSIGNED)
+    assigned = _split_keys(spark, data_dir).filter(F.col("split") != UNASSIGNED)
     thinned = thin_rows(assigned, "split", F.col("stratum") == UNSCORED, ("train", "test"), 9, SEED)
     return thinned.select("code", "split", "stratum")
 
@@ -109,13 +118,17 @@ def assemble_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _graded_split(spark: SparkSession, data_dir: str) -> DataFrame:
     grade = backfill_grade(grade_code("ecoscore_tags"), clamp_score("ecoscore_score"))
-    return _split_products(spark, data_dir).withColumn(LABEL, grade).filter(F.col("split") != UNASSIGNED)
+    return _split_keys(spark, data_dir).withColumn(LABEL, grade).filter(F.col("split") != UNASSIGNED)
 
 
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split undersampled to its smallest grade class; class counts are logged."""
-    balanced = balance(_graded_split(spark, data_dir), LABEL, ("split",), SEED)
-    for row in class_counts_by(balanced, ["split"], LABEL).collect():
+    graded = _graded_split(spark, data_dir)
+    balanced = balance(graded, LABEL, ("split",), SEED)
+    # Every present class of a split keeps as many rows as the split's smallest class.
+    before = class_counts_by(graded, ["split"], LABEL)
+    smallest = before.groupBy("split").agg(F.min("n").alias("m"))
+    for row in before.join(smallest, "split").select("split", LABEL, F.col("m").alias("n")).collect():
         log.info("balanced class count %s", row.asDict())
     return balanced.select("code", "split", LABEL)
 

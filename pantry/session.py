@@ -67,9 +67,10 @@ def write_mode(path: str, mode: str) -> str:
     return mode
 
 
-def materialize(df):
+def materialize(df, job: str = "materialized"):
     """Computes ``df`` once and cuts its lineage with a reliable checkpoint in the shared
-    storage folder, so later plans (and retried tasks) read the saved result instead of
-    recomputing it."""
+    storage folder (``spark.checkpoint.dir``), so later plans and retried tasks read the
+    saved rows instead of recomputing them. ``job`` names the step for readers of the
+    code; the checkpoint folder is managed by Spark."""
     storage_root(df.sparkSession)
     return df.checkpoint(eager=True)

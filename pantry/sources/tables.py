@@ -23,7 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_row_id: bool
     df = spark.read.parquet(table_path(data_dir, name))
     if with_row_id:
         df = with_row_identity(df)
-    return df
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the session has cores (a small
+    table in one file or row group) over all cores, so per-row work runs in parallel.
+    Large tables already scan as many partitions and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def with_row_identity(df: DataFrame) -> DataFrame:
