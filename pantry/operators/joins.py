@@ -47,7 +47,8 @@ def lookup_join(
         on = big_key if same else big[big_key] == small[small_key]
         return big.join(F.broadcast(small), on, how)
     salted_big = big.withColumn("_salt_l", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
-    salted_small = small.withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("long"))
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+    salted_small = small.withColumn("_salt_r", F.explode(salts))
     if same:
         salted_small = salted_small.withColumnRenamed(small_key, "_key_r")
         cond = (salted_big[big_key] == salted_small["_key_r"]) & (salted_big["_salt_l"] == salted_small["_salt_r"])

@@ -44,7 +44,11 @@ def regression_pipeline(numeric: Sequence[str], tokens_col: str, label: str, num
     """Hashed text plus unscaled numeric features into a squared-error linear model."""
     tf = text_hasher(tokens_col, "_text_vec", num_features)
     assembler = VectorAssembler(inputCols=[*numeric, "_text_vec"], outputCol="_features", handleInvalid="keep")
-    lr = LinearRegression(featuresCol="_features", labelCol=label, predictionCol="prediction", loss="squaredError")
+    # Up to 4,096 features the normal equations are aggregated in one pass over the rows
+    # and solved on the driver (a features-squared matrix, independent of the row count);
+    # wider inputs fall back to iterative L-BFGS passes.
+    solver = "normal" if len(numeric) + num_features <= 4096 else "l-bfgs"
+    lr = LinearRegression(featuresCol="_features", labelCol=label, predictionCol="prediction", loss="squaredError", solver=solver)
     return Pipeline(stages=[tf, assembler, lr]), lr
 
 
