@@ -26,7 +26,7 @@ from pantry.functions.text import (
 )
 from pantry.operators.countries import encode_countries
 from pantry.operators.filters import drop_uninformative, drop_unnamed, exclude_label
-from pantry.plans.common import products, table
+from pantry.plans.common import lookup_table, products
 from pantry.schema import FEATURES, LABEL, ROW_ID, TEXT_COLUMNS
 
 
@@ -94,7 +94,7 @@ def encode_products_from_ids(df: DataFrame, keep=ROW_ID) -> DataFrame:
 
 
 def country_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, data_dir, "country_aliases"), table(spark, data_dir, "country_dim")
+    return lookup_table(spark, data_dir, "country_aliases"), lookup_table(spark, data_dir, "country_dim")
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:

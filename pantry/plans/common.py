@@ -13,3 +13,8 @@ def products(spark: SparkSession, data_dir: str, with_row_id: bool = False) -> D
 
 def table(spark: SparkSession, data_dir: str, name: str, with_row_id: bool = False) -> DataFrame:
     return read_table(spark, data_dir, name, with_row_id)
+
+
+def lookup_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A small lookup table (aliases, dimension), read without spreading its scan."""
+    return read_table(spark, data_dir, name, spread_scan=False)

@@ -12,9 +12,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, with_row_id: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, with_row_id: bool = False, spread_scan: bool = True) -> DataFrame:
     """Reads ``<data_dir>/<name>.parquet``.
 
+    ``spread_scan`` spreads a scan of a single file over the cores (see :func:`spread`);
+    lookup tables of fixed small size are read as they are.
+
     With ``with_row_id`` two columns identify each physical row: a hash of the file it
     came from and its position in that file. The identity does not depend on how Spark
     splits the scan, so random-but-repeatable orderings keyed on it are the same at any
@@ -23,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_row_id: bool
     df = spark.read.parquet(table_path(data_dir, name))
     if with_row_id:
         df = with_row_identity(df)
-    return spread(df)
+    return spread(df) if spread_scan else df
 
 
 def spread(df: DataFrame) -> DataFrame:
