@@ -69,16 +69,22 @@ def select_best(
     prediction: str = "prediction",
 ) -> Selection:
     """Fits one model per parameter map on ``train`` and keeps the one with the lowest
-    mean squared error on ``valid``; the earliest wins a tie. Train and valid are
-    persisted while the candidates are fitted and scored."""
+    mean squared error on ``valid``; the earliest wins a tie.
+
+    The feature stages (all but the last, which is the estimator) are applied once and
+    their output persisted; only the estimator is fitted per candidate. The selected
+    model is the feature stages followed by the best fitted estimator.
+    """
     spark = train.sparkSession
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    *feature_stages, estimator = pipeline.getStages()
+    features = Pipeline(stages=feature_stages).fit(train)
+    train_x = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    valid_x = features.transform(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, best, best_loss, best_model = [], -1, None, None
         for i, params in enumerate(grid):
-            model = pipeline.fit(train, params)
-            loss = mean_squared_error(model.transform(valid), label, prediction).first()["mse"]
+            model = estimator.fit(train_x, params)
+            loss = mean_squared_error(model.transform(valid_x), label, prediction).first()["mse"]
             described = {p.name: v for p, v in params.items()}
             rows.append((i, str(described), float(loss) if loss is not None else None))
             log.info("candidate %d %s validation loss %s", i, described, loss)
@@ -87,12 +93,12 @@ def select_best(
         if best_model is None:
             raise ValueError("no candidate could be scored on the validation split")
     finally:
-        train.unpersist()
-        valid.unpersist()
+        train_x.unpersist()
+        valid_x.unpersist()
     candidates = spark.createDataFrame(rows, "candidate int, params string, validation_mse double").withColumn(
         "selected", F.col("candidate") == F.lit(best)
     )
-    return Selection(best_model, candidates, best, float(best_loss))
+    return Selection(PipelineModel(stages=[*features.stages, best_model]), candidates, best, float(best_loss))
 
 
 def default_grid(lr: LinearRegression) -> list:
