@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pantry.functions.compare import mismatch_pct
 from pantry.functions.text import col_
 
-# A band of at most this many values is sorted on the driver to finish an exact rank
+# A band of at most this many values is sorted by one Spark job to finish an exact rank
 # search; larger bands are narrowed further with distributed histograms.
 EXACT_BAND_ROWS = 100_000
 HISTOGRAM_BUCKETS = 1000

@@ -1,5 +1,5 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what each column
-job returns. The jobs themselves never run this SQL; tests compare the two."""
+"""Building blocks of the DuckDB statements that state what each job returns. The jobs
+themselves never run this SQL; tests compare the two."""
 
 from __future__ import annotations
 
