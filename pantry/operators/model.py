@@ -57,7 +57,7 @@ class Selection:
     model: PipelineModel
     candidates: DataFrame
     best_index: int
-    best_loss: float
+    best_loss: float | None
 
 
 def select_best(
@@ -81,9 +81,10 @@ def select_best(
     train_x = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     valid_x = features.transform(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows, best, best_loss, best_model = [], -1, None, None
+        rows, best, best_loss, best_model, first_model = [], -1, None, None, None
         for i, params in enumerate(grid):
             model = estimator.fit(train_x, params)
+            first_model = first_model or model
             loss = mean_squared_error(model.transform(valid_x), label, prediction).first()["mse"]
             described = {p.name: v for p, v in params.items()}
             rows.append((i, str(described), float(loss) if loss is not None else None))
@@ -91,14 +92,17 @@ def select_best(
             if loss is not None and (best_loss is None or loss < best_loss):
                 best, best_loss, best_model = i, loss, model
         if best_model is None:
-            raise ValueError("no candidate could be scored on the validation split")
+            # An empty validation split scores every candidate alike: the earliest wins.
+            log.warning("the validation split has no usable rows; keeping the first candidate")
+            best, best_model = 0, first_model
     finally:
         train_x.unpersist()
         valid_x.unpersist()
     candidates = spark.createDataFrame(rows, "candidate int, params string, validation_mse double").withColumn(
         "selected", F.col("candidate") == F.lit(best)
     )
-    return Selection(PipelineModel(stages=[*features.stages, best_model]), candidates, best, float(best_loss))
+    loss = float(best_loss) if best_loss is not None else None
+    return Selection(PipelineModel(stages=[*features.stages, best_model]), candidates, best, loss)
 
 
 def default_grid(lr: LinearRegression) -> list:

@@ -150,3 +150,25 @@ def test_record_text(spark, record, expected):
 )
 def test_normalize_country(spark, text, expected):
     assert one(spark, normalize_country, text, "string") == expected
+
+
+def test_prune_rare_values_example(spark):
+    from pantry.operators.countries import prune_rare_values
+
+    cells = ["france"] * 1997 + ["tonga", "tonga, france", "fiji, france"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i long, c string")
+    out = {r["i"]: r["c"] for r in prune_rare_values(df, "c").collect()}
+    assert [out[1997], out[1998], out[1999]] == [None, "france", "fiji, france"]
+    assert out[0] == "france"
+
+
+def test_resolve_aliases_ambiguous_and_null_targets(spark):
+    from pantry.operators.countries import resolve_aliases
+
+    aliases = spark.createDataFrame(
+        [("frankreich", "france"), ("frankreich", "france"), ("holland", "netherlands"), ("holland", "germany"), ("nowhere", None)],
+        "alias string, canonical string",
+    )
+    df = spark.createDataFrame([("frankreich",), ("holland",), ("nowhere",), ("frankreich, spain",), (None,)], "c string")
+    got = [r["c"] for r in resolve_aliases(df, "c", aliases).collect()]
+    assert sorted(got, key=str) == sorted(["france", "holland", None, "frankreich, spain", None], key=str)
