@@ -49,8 +49,8 @@ def rare_value_rewrites(counts: DataFrame, col: str, weight_col: str, share: flo
     """
     per_mille = int(round(1 / share)) if share > 0 else 0
     cells = counts.groupBy(col).agg(F.sum(weight_col).alias("_cnt"))
-    total = cells.agg(F.sum("_cnt").alias("_total"))
-    flagged = cells.crossJoin(F.broadcast(total)).withColumn("_rare", F.col("_cnt") * F.lit(per_mille) < F.col("_total"))
+    total = counts.agg(F.sum(weight_col)).first()[0] or 0
+    flagged = cells.withColumn("_rare", F.col("_cnt") * F.lit(per_mille) < F.lit(total))
     present = flagged.filter(F.col(col).isNotNull()).select(F.col(col).alias("_rw_cell"))
     rare = flagged.filter(F.col(col).isNotNull() & F.col("_rare")).select(F.col(col).alias("_rare_value"))
     parts = present.select("_rw_cell", F.posexplode(F.split(F.col("_rw_cell"), sep, -1)).alias("_pos", "_part"))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pantry.functions.compare import mismatch_pct
 from pantry.functions.text import col_
@@ -114,8 +113,7 @@ def residual_summary(spark: SparkSession, df: DataFrame, truth: str, pred: str,
         (100.0 * F.try_divide(F.count_if(F.abs("residual") > beyond), F.count(F.lit(1)))).alias("pct_beyond_2"),
     )
     median = exact_median(res, "residual")
-    med = spark.createDataFrame([(median,)], T.StructType([T.StructField("median_residual", T.DoubleType())]))
-    return agg.crossJoin(med).select(
+    return agg.withColumn("median_residual", F.lit(median).cast("double")).select(
         "n", "mean_residual", "median_residual", "min_residual", "max_residual", "pct_beyond_2"
     )
 

@@ -29,9 +29,7 @@ def fit_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def impute_medians(df: DataFrame, medians: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replaces NULLs in ``cols`` by the fitted medians (a one-row table, broadcast)."""
-    fitted = medians.select(*[F.col(c).alias("_median_" + c) for c in cols])
-    joined = df.crossJoin(F.broadcast(fitted))
-    return joined.withColumns({c: F.coalesce(F.col(c).cast("double"), F.col("_median_" + c)) for c in cols}).drop(
-        *["_median_" + c for c in cols]
-    )
+    """Replaces NULLs in ``cols`` by the fitted medians. The medians are one row of
+    numbers: they are read once and enter the plan as constants."""
+    fitted = medians.select(*cols).first()
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(fitted[c]))) for c in cols})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,10 +16,8 @@ def class_counts(df: DataFrame, col: str, share_col: str | None = "share") -> Da
     """Rows per non-NULL value with its share of the non-NULL rows, most frequent first."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
     if share_col:
-        total = counts.agg(F.sum("count").alias("_total"))
-        counts = counts.crossJoin(F.broadcast(total)).withColumn(
-            share_col, F.col("count") / F.col("_total")
-        ).drop("_total")
+        # One row per class: the total is a sum over that small table.
+        counts = counts.withColumn(share_col, F.col("count") / F.sum("count").over(Window.partitionBy()))
     return counts.orderBy(F.desc("count"), F.asc(col))
 
 
