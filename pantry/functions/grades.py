@@ -22,14 +22,41 @@ def first_tag(tags) -> Column:
     return F.get(col_(tags), 0)
 
 
-def grade_code(tags) -> Column:
-    """First tag lower-cased, a..e as 0..4 (int); anything else NULL. Not trimmed."""
+def listed_text(tags) -> Column:
+    """A tag list rendered as a Python list literal ("['b']", "[]"), NULL as "nan"."""
+    tags = col_(tags)
+    quoted = F.concat(F.lit("['"), F.array_join(tags, "', '"), F.lit("']"))
+    return F.when(tags.isNull(), F.lit("nan")).when(F.size(tags) == 0, F.lit("[]")).otherwise(quoted)
+
+
+def _first_contained(text: Column, pairs) -> Column:
+    out = None
+    for k, v in pairs:
+        out = (F if out is None else out).when(text.contains(F.lit(k)), F.lit(v))
+    return out
+
+
+def grade_code(tags, legacy: bool = False) -> Column:
+    """First tag lower-cased, a..e as 0..4 (int); anything else NULL. Not trimmed.
+
+    ``legacy`` reproduces a substring search on the whole list rendered as text, trying
+    a to e in order: a missing list ("nan") and 'not-applicable' then read as 0.
+    """
+    if legacy:
+        text = F.lower(listed_text(tags))
+        return _first_contained(text, [(g, i) for i, g in enumerate(GRADE_LETTERS)]).cast("int")
     letter = F.lower(first_tag(tags))
     return _lookup(letter, [(g, i) for i, g in enumerate(GRADE_LETTERS)]).cast("int")
 
 
-def food_family_code(c) -> Column:
-    """Lower-cased family name matched as a whole to its code (double); else NULL."""
+def food_family_code(c, legacy: bool = False) -> Column:
+    """Lower-cased family name matched as a whole to its code (double); else NULL.
+
+    ``legacy`` reproduces a first-substring match in list order, under which
+    'alcoholic beverages' reads as 'beverages'.
+    """
+    if legacy:
+        return _first_contained(F.lower(col_(c)), FOOD_FAMILIES).cast("double")
     return _lookup(F.lower(col_(c)), FOOD_FAMILIES).cast("double")
 
 

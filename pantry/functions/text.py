@@ -47,8 +47,13 @@ def trim_blanks(c) -> Column:
     return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
 
 
-def clean_name(c) -> Column:
-    """Product name: lower-case, placeholder for sentinels, punctuation to blanks."""
+def clean_name(c, legacy: bool = False) -> Column:
+    """Product name: lower-case, placeholder for sentinels, punctuation to blanks.
+
+    ``legacy`` only renders the name as text and lower-cases it (NULL reads 'none').
+    """
+    if legacy:
+        return F.lower(F.coalesce(col_(c), F.lit("None")))
     return blank_punctuation(or_placeholder(F.lower(col_(c))))
 
 

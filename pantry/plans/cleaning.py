@@ -30,10 +30,10 @@ from pantry.plans.common import lookup_table, products
 from pantry.schema import FEATURES, LABEL, ROW_ID, TEXT_COLUMNS
 
 
-def text_columns() -> dict[str, Column]:
+def text_columns(legacy: bool = False) -> dict[str, Column]:
     """The ten cleaned model-text columns, by clean name, over raw product fields."""
     return {
-        "name": clean_name("product_name"),
+        "name": clean_name("product_name", legacy),
         "ecoscore_data": record_text("ecoscore_data"),
         "food_group": tags_text("food_groups_tags"),
         "nutrient_level": tags_text("nutrient_levels_tags"),
@@ -65,28 +65,32 @@ def filter_products(raw: DataFrame) -> DataFrame:
     return exclude_label(drop_uninformative(drop_unnamed(raw)))
 
 
-def clean_product_rows(raw: DataFrame, aliases: DataFrame, dim: DataFrame, keep=ROW_ID) -> DataFrame:
+def clean_product_rows(raw: DataFrame, aliases: DataFrame, dim: DataFrame, keep=ROW_ID, legacy: bool = False) -> DataFrame:
     """Raw to clean: countries are encoded over all raw rows (so rarity is a share of
-    the whole table), then the row filters apply, then the clean projection."""
+    the whole table), then the row filters apply, then the clean projection.
+
+    ``legacy`` keeps every row and uses the substring grade and family matches and the
+    lower-case-only name of the original cleaning scripts.
+    """
     df = with_country_ids(raw, aliases, dim)
-    return encode_products_from_ids(filter_products(df), keep)
+    return encode_products_from_ids(df if legacy else filter_products(df), keep, legacy)
 
 
-def encode_products_from_ids(df: DataFrame, keep=ROW_ID) -> DataFrame:
+def encode_products_from_ids(df: DataFrame, keep=ROW_ID, legacy: bool = False) -> DataFrame:
     """The clean projection of rows that already carry ``_country_id``."""
     feats = {
-        "pnns_1": food_family_code("pnns_groups_1"),
+        "pnns_1": food_family_code("pnns_groups_1", legacy),
         "countries": F.col("_country_id").cast("double"),
         "nova": parse_number("nova_group"),
         "palm_oil": parse_number("ingredients_from_or_that_may_be_from_palm_oil_n"),
-        "nutriscore_tags": grade_code("nutriscore_tags").cast("double"),
+        "nutriscore_tags": grade_code("nutriscore_tags", legacy).cast("double"),
         "additives": parse_number("additives_old_n"),
     }
-    texts = text_columns()
+    texts = text_columns(legacy)
     return df.select(
         *[c for c in keep if c in df.columns],
         "code",
-        grade_code("ecoscore_tags").alias(LABEL),
+        grade_code("ecoscore_tags", legacy).alias(LABEL),
         parse_number("ecoscore_score").alias("ecoscore_score"),
         *[feats[c].alias(c) for c in FEATURES],
         *[texts[c].alias(c) for c in TEXT_COLUMNS],

@@ -172,3 +172,26 @@ def test_resolve_aliases_ambiguous_and_null_targets(spark):
     df = spark.createDataFrame([("frankreich",), ("holland",), ("nowhere",), ("frankreich, spain",), (None,)], "c string")
     got = [r["c"] for r in resolve_aliases(df, "c", aliases).collect()]
     assert sorted(got, key=str) == sorted(["france", "holland", None, "frankreich, spain", None], key=str)
+
+
+@pytest.mark.parametrize("tags,expected", [(["not-applicable"], 0), (None, 0), (["b"], 1), (["unknown"], None)])
+def test_grade_code_legacy(spark, tags, expected):
+    assert one(spark, lambda c: grade_code(c, legacy=True), tags, "array<string>") == expected
+
+
+def test_food_family_legacy(spark):
+    assert one(spark, lambda c: food_family_code(c, legacy=True), "Alcoholic beverages", "string") == 7
+
+
+@pytest.mark.parametrize("name,expected", [("Oat-Bar", "oat-bar"), (None, "none")])
+def test_clean_name_legacy(spark, name, expected):
+    assert one(spark, lambda c: clean_name(c, legacy=True), name, "string") == expected
+
+
+def test_legacy_cleaning_keeps_every_row(spark, sf_dir):
+    from pantry.plans.cleaning import clean_product_rows, country_tables
+    from pantry.plans.common import products
+
+    aliases, dim = country_tables(spark, sf_dir)
+    raw = products(spark, sf_dir)
+    assert clean_product_rows(raw, aliases, dim, keep=(), legacy=True).count() == raw.count()
