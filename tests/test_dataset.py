@@ -24,8 +24,13 @@ def _expected_counts(n, quota):
     return {"valid": v, "test": t, "train": r, "unassigned": n - v - t - r}
 
 
-def test_stratified_split_quotas_are_exact(spark, sf_dir):
-    rows = dataset.stratified_split(spark, sf_dir).groupBy("stratum", "split").count().collect()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_dir(request, sf_dir, odd_dir):
+    return sf_dir if request.param == "sf0.01" else odd_dir
+
+
+def test_stratified_split_quotas_are_exact(spark, any_dir):
+    rows = dataset.stratified_split(spark, any_dir).groupBy("stratum", "split").count().collect()
     got = {}
     for r in rows:
         got.setdefault(r["stratum"], {})[r["split"]] = r["count"]
@@ -69,10 +74,10 @@ def test_thin_keeps_one_in_ten_unscored(spark):
     assert counts == {("train", True): 3, ("train", False): 15, ("test", True): 1}
 
 
-def test_thin_unscored_counts(spark, sf_dir):
-    split = dataset._split_products(spark, sf_dir).filter("split != 'unassigned'")
+def test_thin_unscored_counts(spark, any_dir):
+    split = dataset._split_products(spark, any_dir).filter("split != 'unassigned'")
     before = Counter((r["split"], r["stratum"]) for r in split.select("split", "stratum").collect())
-    after = Counter((r["split"], r["stratum"]) for r in dataset.thin_unscored(spark, sf_dir).collect())
+    after = Counter((r["split"], r["stratum"]) for r in dataset.thin_unscored(spark, any_dir).collect())
     for (sp, st), n in before.items():
         thinned = st == "unscored" and sp in ("train", "test")
         assert after[(sp, st)] == (n - (n * 9 // 10) if thinned else n)
@@ -87,9 +92,9 @@ def test_balance_five_three_nine_and_nulls(spark):
     assert counts == {0: 3, 1: 3, 2: 3}
 
 
-def test_class_counts_per_split_are_equal(spark, sf_dir):
-    rows = dataset.class_counts_per_split(spark, sf_dir).collect()
-    graded = dataset._graded_split(spark, sf_dir).filter("ecoscore_tags IS NOT NULL")
+def test_class_counts_per_split_are_equal(spark, any_dir):
+    rows = dataset.class_counts_per_split(spark, any_dir).collect()
+    graded = dataset._graded_split(spark, any_dir).filter("ecoscore_tags IS NOT NULL")
     smallest = {r["split"]: r["m"] for r in graded.groupBy("split", "ecoscore_tags").count().groupBy("split").agg(F.min("count").alias("m")).collect()}
     for r in rows:
         assert r["n"] == smallest[r["split"]]
@@ -121,11 +126,11 @@ def test_impute_leaves_no_nulls(spark, sf_dir):
     assert df.filter("split = 'unassigned'").count() == 0
 
 
-def test_shuffle_positions_are_a_permutation(spark, sf_dir):
-    rows = dataset.shuffle_products(spark, sf_dir).collect()
+def test_shuffle_positions_are_a_permutation(spark, any_dir):
+    rows = dataset.shuffle_products(spark, any_dir).collect()
     n = len(rows)
     assert sorted(r["position"] for r in rows) == list(range(1, n + 1))
-    codes = Counter(r["code"] for r in spark.read.parquet(f"{sf_dir}/products.parquet").select("code").collect())
+    codes = Counter(r["code"] for r in spark.read.parquet(f"{any_dir}/products.parquet").select("code").collect())
     assert Counter(r["code"] for r in rows) == codes
 
 
@@ -136,18 +141,18 @@ def test_sample_is_500_input_rows(spark, sf_dir):
     assert not Counter(sample) - table
 
 
-def test_latest_versions_match_pandas(spark, sf_dir):
-    got = {r["code"]: r["last_modified_t"] for r in lookups.latest_product_versions(spark, sf_dir).select("code", "last_modified_t").collect()}
-    pdf = pd.read_parquet(f"{sf_dir}/products.parquet")
+def test_latest_versions_match_pandas(spark, any_dir):
+    got = {r["code"]: r["last_modified_t"] for r in lookups.latest_product_versions(spark, any_dir).select("code", "last_modified_t").collect()}
+    pdf = pd.read_parquet(f"{any_dir}/products.parquet")
     want = pdf.groupby("code")["last_modified_t"].max()
     assert len(got) == len(want)
     for code, t in want.items():
         assert pd.Timestamp(got[code]).tz_localize(None) == t.tz_localize(None)
 
 
-def test_jsonl_round_trip(spark, sf_dir):
-    back = Counter(tuple(json.dumps(x, default=str) for x in r) for r in exports.export_products_jsonl(spark, sf_dir).collect())
-    src = spark.read.parquet(f"{sf_dir}/products.parquet").select(*exports.EXPORT_COLUMNS)
+def test_jsonl_round_trip(spark, any_dir):
+    back = Counter(tuple(json.dumps(x, default=str) for x in r) for r in exports.export_products_jsonl(spark, any_dir).collect())
+    src = spark.read.parquet(f"{any_dir}/products.parquet").select(*exports.EXPORT_COLUMNS)
     assert back == Counter(tuple(json.dumps(x, default=str) for x in r) for r in src.collect())
 
 
