@@ -22,13 +22,15 @@ def flatten_long(df: DataFrame, obj_col: str, parents: Sequence[str], keep: Sequ
     ``column`` is parent_child and ``value`` the child's text. Skip-listed parents give
     nothing. Column names depend on the data, so the long form is the general result."""
     obj = F.col(obj_col)
-    parts = [
-        F.transform(F.map_entries(child_object(obj, p)), lambda e, p=p: F.struct(F.concat(F.lit(p + "_"), e["key"]).alias("column"), e["value"].alias("value")))
-        for p in parents
-        if p not in skip
-    ]
+
+    def entry_of(parent: str):
+        return lambda e: F.struct(F.concat(F.lit(parent + "_"), e["key"]).alias("column"), e["value"].alias("value"))
+
+    parts = [F.transform(F.map_entries(child_object(obj, p)), entry_of(p)) for p in parents if p not in skip]
     entries = F.flatten(F.array(*[F.coalesce(x, F.array().cast("array<struct<column:string,value:string>>")) for x in parts]))
-    return df.select(*keep, F.explode(entries).alias("_e")).select(*keep, "_e.column", "_e.value")
+    keep = [F.col(k) if isinstance(k, str) else k for k in keep]
+    exploded = df.select(*keep, F.explode(entries).alias("_e"))
+    return exploded.select(*[c for c in exploded.columns if c != "_e"], "_e.column", "_e.value")
 
 
 def flatten_columns(df: DataFrame, obj_col: str, wanted: dict[str, str], keep: Sequence[str], as_type: str = "double") -> DataFrame:
