@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +69,12 @@ def kth_smallest(df: DataFrame, col: str, k: int) -> float | None:
         probs = [i / HISTOGRAM_BUCKETS for i in range(1, HISTOGRAM_BUCKETS)]
         splits = band.agg(F.percentile_approx("_x", probs, 10 * HISTOGRAM_BUCKETS).alias("s")).first()["s"]
         edges = sorted({float(v) for v in splits if v is not None and v > mn}) or [float(mx)]
-        edge_arr = F.array(*[F.lit(e) for e in edges])
+        # Bucket b holds the values with exactly b edges at or below them (a binary
+        # search per value).
+        bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_x", outputCol="_b")
         hist = (
-            band.groupBy(F.size(F.filter(edge_arr, lambda e: e <= x)).alias("b"))
+            bucketizer.transform(band)
+            .groupBy(F.col("_b").cast("int").alias("b"))
             .agg(F.count(F.lit(1)).alias("c"))
             .collect()
         )
