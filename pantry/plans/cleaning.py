@@ -69,8 +69,8 @@ def clean_product_rows(raw: DataFrame, aliases: DataFrame, dim: DataFrame, keep=
     """Raw to clean: countries are encoded over all raw rows (so rarity is a share of
     the whole table), then the row filters apply, then the clean projection.
 
-    ``legacy`` keeps every row and uses the substring grade and family matches and the
-    lower-case-only name of the original cleaning scripts.
+    ``legacy`` keeps every row and uses the looser substring grade and family matches
+    and the lower-case-only name.
     """
     df = with_country_ids(raw, aliases, dim)
     return encode_products_from_ids(df if legacy else filter_products(df), keep, legacy)
