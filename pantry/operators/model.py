@@ -117,10 +117,12 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def same_predictions(a: DataFrame, b: DataFrame, key: Sequence[str], prediction: str = "prediction", tol: float = 1e-9) -> bool:
-    """True when two scorings of the same rows agree on every row (joined on ``key``)."""
-    left = a.select(*key, F.col(prediction).alias("_a"))
-    right = b.select(*key, F.col(prediction).alias("_b"))
-    joined = left.join(right, list(key), "full_outer")
-    bad = joined.filter(F.col("_a").isNull() | F.col("_b").isNull() | (F.abs(F.col("_a") - F.col("_b")) > tol))
-    return bad.limit(1).count() == 0
+def same_predictions(a: PipelineModel, b: PipelineModel, df: DataFrame, prediction: str = "prediction", tol: float = 1e-9) -> bool:
+    """True when two fitted pipelines predict the same for every row of ``df``. Both
+    score the rows in one pass (no join): the first model's prediction is kept aside and
+    its intermediate columns dropped before the second model runs."""
+    first = a.transform(df)
+    added = [c for c in first.columns if c not in df.columns]
+    both = b.transform(first.withColumnRenamed(prediction, "_first").drop(*[c for c in added if c != prediction]))
+    differ = F.col("_first").isNull() | F.col(prediction).isNull() | (F.abs(F.col("_first") - F.col(prediction)) > tol)
+    return both.agg(F.count_if(differ)).first()[0] == 0

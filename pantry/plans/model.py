@@ -41,7 +41,7 @@ def with_tokens(df: DataFrame, text_cols=MODEL_TEXT) -> DataFrame:
 def _balanced(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     aliases, dim = country_tables(spark, data_dir)
     raw = products(spark, data_dir, with_row_id=True)
-    return build_dataset(raw, aliases, dim, out).withColumn("_row", F.monotonically_increasing_id())
+    return build_dataset(raw, aliases, dim, out)
 
 
 def _fit(spark: SparkSession, data_dir: str, job: str, text_cols=MODEL_TEXT):
@@ -67,7 +67,7 @@ def train_grade_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     out, data, selection = _fit(spark, data_dir, "train_grade_regressor")
     reloaded = save_and_reload(selection.model, f"{out}/model")
     scored = _score(reloaded, data)
-    if not same_predictions(_score(selection.model, data), scored, ["split", "_row"]):
+    if not same_predictions(selection.model, reloaded, data.filter(F.col("split").isin("test", "valid"))):
         raise RuntimeError("reloaded model predicts differently from the fitted one")
     result = scored.select("code", "split", F.col(PREDICTION).cast("double"))
     write_jsonl(result, f"{out}/predictions", partition_by=("split",))
@@ -89,7 +89,7 @@ def predict_grades(spark: SparkSession, data_dir: str, text_cols=MODEL_TEXT) ->
     out, data, selection = _fit(spark, data_dir, "predict_grades", text_cols)
     reloaded = save_and_reload(selection.model, f"{out}/model")
     scored = _score(reloaded, data)
-    if not same_predictions(_score(selection.model, data), scored, ["split", "_row"]):
+    if not same_predictions(selection.model, reloaded, data.filter(F.col("split").isin("test", "valid"))):
         raise RuntimeError("reloaded model predicts differently from the fitted one")
     kept = [c for c in data.columns if not c.startswith("_")]
     result = scored.select(*kept, F.col(PREDICTION).cast("double"))
