@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 
 # Paths this process created; only these may be replaced by a later write.
 _created_paths: set[str] = set()
+# Storage folders made for local sessions that name none.
+_local_roots: dict[int, str] = {}
 
+# Settings the jobs are designed for on large inputs: adaptive execution re-plans joins
+# and partition counts from runtime sizes and splits skewed join partitions; UTC keeps
+# epoch-second timestamps the same everywhere.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,19 +29,16 @@ def storage_root(spark: SparkSession) -> str:
 
     Jobs write their tables and streaming checkpoints below it, so they survive the loss
     of an executor. When the setting is absent on a local master (a test or a laptop) a
-    fresh folder is made and set; on a cluster an absent setting is an error.
+    fresh folder is made for this process; on a cluster an absent setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _local_roots.get(id(sc))
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="pantry-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_roots.setdefault(id(sc), tempfile.mkdtemp(prefix="pantry-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
