@@ -24,6 +24,7 @@ from pantry.operators.sampling import class_counts_by, shuffle_rows, stratified_
 from pantry.plans.cleaning import clean_product_rows, country_tables, encode_products
 from pantry.plans.common import products, table
 from pantry.schema import FEATURES, KEPT_FIELDS, LABEL, PRODUCT_COLUMNS, ROW_ID
+from pantry.plans import sqlparts as q
 from pantry.session import materialize, new_run_dir
 from pantry.sources import dump
 
@@ -209,3 +210,34 @@ def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     split.drop(*ROW_ID).write.mode("errorifexists").partitionBy("split").parquet(out)
     written = spark.read.parquet(out)
     return written.groupBy("split", "stratum").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _quota_sql(n: str, stratum: str, split: str) -> str:
+    from pantry.schema import SPLIT_ORDER, SPLIT_QUOTAS
+
+    cases = " ".join(
+        f"WHEN {stratum} = '{name}' THEN {quota[SPLIT_ORDER.index(split)]}" for name, quota in SPLIT_QUOTAS.items()
+    )
+    return f"CAST(floor({n} * (CASE {cases} ELSE 0 END) / 1000) AS BIGINT)"
+
+
+AUDIT_SPLIT_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN {q.number('ecoscore_score')} IS NOT NULL THEN 'scored' ELSE 'unscored' END AS stratum FROM products
+),
+k AS (SELECT * FROM (VALUES ('scored'), ('unscored')) v(stratum)),
+n AS (SELECT k.stratum, CAST(count(s.stratum) AS BIGINT) AS n FROM k LEFT JOIN s ON s.stratum = k.stratum GROUP BY k.stratum),
+c AS (
+  SELECT stratum, n, {_quota_sql('n', 'stratum', 'train')} AS tr, {_quota_sql('n', 'stratum', 'test')} AS te,
+         {_quota_sql('n', 'stratum', 'valid')} AS va
+  FROM n
+)
+SELECT stratum, n, 100.0 * tr / nullif(n, 0) AS pct_train, 100.0 * te / nullif(n, 0) AS pct_test,
+       100.0 * va / nullif(n, 0) AS pct_valid, 100.0 * (tr + te + va) / nullif(n, 0) AS pct_sum,
+       100.0 * (tr + te + va) / nullif(n, 0) > 99 AND 100.0 * (tr + te + va) / nullif(n, 0) < 101 AS ok
+FROM c
+UNION ALL
+SELECT 'all', CAST(count(*) AS BIGINT), NULL, NULL, NULL, 100.0 * count(*) / nullif(count(*), 0),
+       100.0 * count(*) / nullif(count(*), 0) > 99 AND 100.0 * count(*) / nullif(count(*), 0) < 101
+FROM products
+"""

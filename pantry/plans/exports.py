@@ -38,3 +38,6 @@ def export_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).select(
         F.col("shard").cast("long").alias("shard"), F.col("value").alias("document")
     ).select("shard", F.json_array_length("document").cast("long").alias("n_records"), "document")
+
+
+EXPORT_PRODUCTS_JSONL_SQL = "SELECT " + ", ".join(EXPORT_COLUMNS) + " FROM products"

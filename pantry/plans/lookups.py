@@ -77,3 +77,18 @@ def latest_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     prods = products(spark, data_dir)
     current = latest_versions(prods, "code", "last_modified_t").select(*prods.columns)
     return publish_version(current, table_root(spark, "current_products"))
+
+
+STREAM_BARCODE_LOOKUPS_SQL = """
+WITH lists AS (
+  SELECT list_id, user_id, uploaded_at, json_transform(body, '["VARCHAR"]') AS codes FROM scan_lists
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+pairs AS (SELECT DISTINCT list_id, user_id, uploaded_at, unnest(codes) AS code FROM lists),
+known AS (SELECT DISTINCT code FROM products)
+SELECT p.list_id, p.user_id, p.uploaded_at, p.code,
+       CAST(CASE WHEN k.code IS NULL THEN 0 ELSE 1 END AS INTEGER) AS status,
+       CASE WHEN k.code IS NULL THEN 'product not found' ELSE 'product found' END AS status_verbose
+FROM pairs p LEFT JOIN known k ON p.code = k.code
+WHERE p.code IS NOT NULL
+"""

@@ -121,3 +121,10 @@ def _profile_missing_sql() -> str:
 
 
 PROFILE_MISSING_SQL = _profile_missing_sql()
+
+
+STREAM_GRADE_COUNTS_SQL = f"""
+SELECT ecoscore_tags, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT {q.backfilled('ecoscore_tags', 'ecoscore_score')} AS ecoscore_tags FROM products)
+WHERE ecoscore_tags IS NOT NULL GROUP BY 1
+"""
