@@ -241,3 +241,26 @@ SELECT 'all', CAST(count(*) AS BIGINT), NULL, NULL, NULL, 100.0 * count(*) / nul
        100.0 * count(*) / nullif(count(*), 0) > 99 AND 100.0 * count(*) / nullif(count(*), 0) < 101
 FROM products
 """
+
+
+def _write_splits_sql() -> str:
+    from pantry.plans.filters import DROP_UNINFORMATIVE_PRODUCTS_SQL, DROP_UNNAMED_PRODUCTS_SQL, EXCLUDE_NOT_APPLICABLE_SQL
+
+    def where(sql: str) -> str:
+        return sql.split("WHERE", 1)[1].strip()
+
+    kept = " AND ".join(f"({where(s)})" for s in (DROP_UNNAMED_PRODUCTS_SQL, DROP_UNINFORMATIVE_PRODUCTS_SQL, EXCLUDE_NOT_APPLICABLE_SQL))
+    parts = [
+        f"SELECT '{split}' AS split, stratum, {_quota_sql('n', 'stratum', split)} AS n FROM n" for split in ("train", "test", "valid")
+    ]
+    return f"""
+WITH s AS (
+  SELECT CASE WHEN {q.number('ecoscore_score')} IS NOT NULL THEN 'scored' ELSE 'unscored' END AS stratum
+  FROM products WHERE {kept}
+),
+n AS (SELECT stratum, count(*) AS n FROM s GROUP BY stratum)
+SELECT split, stratum, n FROM ({' UNION ALL '.join(parts)}) WHERE n > 0
+"""
+
+
+WRITE_SPLITS_SQL = _write_splits_sql()
