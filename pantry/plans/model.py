@@ -21,7 +21,7 @@ from pantry.operators.model import (
     tokens,
 )
 from pantry.operators.model import TEXT_FEATURES, text_hasher
-from pantry.plans.cleaning import clean_product_rows, country_tables
+from pantry.plans.cleaning import country_tables, filter_products, text_columns
 from pantry.plans.common import products
 from pantry.plans.dataset import build_dataset
 from pantry.schema import FEATURES, LABEL, ROW_ID, TEXT_COLUMNS
@@ -99,9 +99,10 @@ def predict_grades(spark: SparkSession, data_dir: str, text_cols=MODEL_TEXT) ->
 
 def featurize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean product's model text as a fixed-width hashed vector of its first 128
-    lower-cased tokens."""
-    aliases, dim = country_tables(spark, data_dir)
-    clean = clean_product_rows(products(spark, data_dir), aliases, dim, keep=())
+    lower-cased tokens. Only the row filters and text cleaners of the cleaning step are
+    needed, so the country encoding is left out of this plan."""
+    texts = text_columns()
+    clean = filter_products(products(spark, data_dir)).select("code", *[texts[c].alias(c) for c in TEXT_COLUMNS])
     tokenized = with_tokens(clean, TEXT_COLUMNS)
     hashed = text_hasher("_tokens", "features").transform(tokenized)
     return hashed.select("code", F.size("_tokens").alias("n_tokens"), "features")
