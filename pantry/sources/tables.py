@@ -29,12 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_row_id: bool
     return spread(df) if spread_scan else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+# A spread small scan gets at most this many partitions, however many cores there are.
+MAX_SPREAD_PARTITIONS = 64
+
+
+def spread(df: DataFrame, max_partitions: int = MAX_SPREAD_PARTITIONS) -> DataFrame:
     """Spreads a scan that yields fewer partitions than the session has cores (a small
-    table in one file or row group) over all cores, so per-row work runs in parallel.
-    Large tables already scan as many partitions and are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    table in one file or row group) over the cores, up to ``max_partitions``, so per-row
+    work runs in parallel. Large tables already scan as many partitions and are left as
+    they are."""
+    target = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def with_row_identity(df: DataFrame) -> DataFrame:
