@@ -155,6 +155,7 @@ def test_normalize_country(spark, text, expected):
 def test_prune_rare_values_example(spark):
     from pantry.operators.countries import prune_rare_values
 
+    # Made-up country cells: one dominant value and three rare cells.
     cells = ["france"] * 1997 + ["tonga", "tonga, france", "fiji, france"]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i long, c string")
     out = {r["i"]: r["c"] for r in prune_rare_values(df, "c").collect()}
@@ -165,6 +166,7 @@ def test_prune_rare_values_example(spark):
 def test_resolve_aliases_ambiguous_and_null_targets(spark):
     from pantry.operators.countries import resolve_aliases
 
+    # Made-up alias rows: a repeat, a conflict and a NULL target.
     aliases = spark.createDataFrame(
         [("frankreich", "france"), ("frankreich", "france"), ("holland", "netherlands"), ("holland", "germany"), ("nowhere", None)],
         "alias string, canonical string",
