@@ -7,7 +7,7 @@ that dominates the catalogue costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantry.functions.countries import normalize_country
@@ -61,6 +61,29 @@ def country_grade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("country", "ecoscore_tags", F.col("n").cast("long"))
 
 
+def country_product_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers behind a chart of the catalogue by country: for each resolved country
+    name and back-filled grade, the rows, their share of the country's rows and their
+    share of all rows (NULL country and NULL grade are groups of their own).
+
+    The shares are window sums over the report of :func:`country_grade_report`, which
+    holds at most one row per dimension country (plus NULL) and grade code (plus NULL),
+    so the unpartitioned window for the grand total sees a few hundred rows at any
+    scale; the product rows are read once, by the report.
+    """
+    report = country_grade_report(spark, data_dir)
+    n = F.col("n")
+    in_country = F.sum(n).over(Window.partitionBy("country"))
+    overall = F.sum(n).over(Window.partitionBy())
+    return report.select(
+        "country",
+        "ecoscore_tags",
+        "n",
+        (n / in_country).cast("double").alias("share_in_country"),
+        (n / overall).cast("double").alias("share_of_products"),
+    )
+
+
 def _country_ctes(rare_share: float = RARE_SHARE) -> str:
     """DuckDB CTEs: aliases (unique, unambiguous), resolved cells, rare values and the
     pruned and encoded cell of every product row (CTE ``enc``)."""
@@ -108,3 +131,10 @@ FROM (SELECT cid, {q.backfilled('ecoscore_tags', 'ecoscore_score')} AS g FROM en
 LEFT JOIN country_dim cd ON CAST(cd.id AS DOUBLE) = e.cid
 GROUP BY cd.country, e.g
 """
+
+COUNTRY_PRODUCT_SHARES_SQL = f"""
+SELECT country, ecoscore_tags, n,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY country) AS share_in_country,
+       CAST(n AS DOUBLE) / sum(n) OVER () AS share_of_products
+FROM ({COUNTRY_GRADE_REPORT_SQL}) report
+"""
