@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm import lexicon, packing, simhash, suffixes, toxicity
+from pantry.llm import lexicon, neighbours, packing, passages, simhash, suffixes, token_files, toxicity
+from pantry.session import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,26 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as compressed token files, reads them back and tells where each
+    document's tokens lie."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, path=path)
+    return token_files.read_token_files(spark.read.parquet(path)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(vectors, vectors.where("id % 50 = 0"), count=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share a near-duplicate passage of 50 words or more with another one."""
+    return passages.near_duplicate_passages(_table(spark, data_dir, "documents"), least_words=50, similarity=0.8)
+
+
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the text they decode to, as digests."""
     found = lexicon.encode_and_decode(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
