@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantry.llm.batches import flat_bytes, text_slices
@@ -24,6 +24,7 @@ from pantry.llm.bpe import WordEncoder, split_words
 # The most frequent words that the lexicon takes: some megabytes in all, whatever the corpus.
 LEXICON_WORDS = 1 << 16
 SLICE = 32 << 20
+from pantry.llm.storage import write_file
 from pantry.session import new_run_dir
 
 
@@ -137,16 +138,6 @@ def _mapped(name: str) -> Lexicon:
     return Lexicon(SparkFiles.get(name))
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Writes a new file to any storage that Spark reaches."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
-    try:
-        stream.write(bytearray(content))
-    finally:
-        stream.close()
-
-
 def frequent_words(docs: DataFrame, tokenizer: str, limit: int = LEXICON_WORDS) -> list[str]:
     """The ``limit`` most frequent words of all texts, in the form that the vocabulary splits."""
 

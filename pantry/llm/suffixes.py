@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import flat_bytes, text_slices
 from pantry.llm.rolling import RollingHash
+from pantry.llm.storage import discard
 from pantry.session import new_run_dir
 
 # Windows that may name the same anchor.
@@ -226,16 +227,18 @@ def remove_repeated_strings(docs: DataFrame, length: int, whole_characters: bool
     path = new_run_dir(spark, "repeated-strings")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
-    # Range partitioning reads its input twice, once to sample splitters, so it is saved.
+    # Range partitioning reads its input twice, once to sample splitters, so anchors are saved.
     texts.mapInArrow(_anchored(length, REACH), "anchor long, extent long, doc_id long, first int, last int").write.parquet(f"{path}/anchors")
     buckets = spark.read.parquet(f"{path}/anchors").repartitionByRange("anchor", "extent", "doc_id", "first")
     buckets.mapInArrow(_compare_extents, "doc_id long, first int, last int, repeated boolean, open boolean").write.parquet(f"{path}/extents")
     extents = spark.read.parquet(f"{path}/extents")
+    discard(spark, f"{path}/anchors")
 
     spans = F.collect_list(F.struct("first", "last")).alias("spans")
     opened = extents.where("open").groupBy("doc_id").agg(spans)
-    texts.join(opened, "doc_id").mapInArrow(_window_suffixes(length), "head long, tail long, doc_id long, first int").write.parquet(f"{path}/windows")
-    buckets = spark.read.parquet(f"{path}/windows").repartitionByRange("head", "tail", "doc_id", "first")
+    # These rows outnumber all others, so they are cut twice, for splitters and sorting, not saved.
+    singles = texts.join(opened, "doc_id").mapInArrow(_window_suffixes(length), "head long, tail long, doc_id long, first int")
+    buckets = singles.repartitionByRange("head", "tail", "doc_id", "first")
     buckets.mapInArrow(_compare_windows, "head long, tail long, doc_id long, first int, repeated boolean, end boolean").write.parquet(f"{path}/repeats")
     windows = spark.read.parquet(f"{path}/repeats")
     ends = windows.where("end").select("head", "tail", "doc_id", "first").distinct()
