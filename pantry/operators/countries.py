@@ -111,7 +111,7 @@ def country_cell_mapping(
     n_cells = counts.count() if n_cells is None else n_cells
     resolved = resolve_aliases(counts.withColumn("_resolved", F.col("_src")), "_resolved", aliases)
     rewrite = rare_value_rewrites(resolved, "_resolved", "_w", share)
-    pruned = lookup_join(resolved, rewrite, "_resolved", "_rw_cell", "left", rows_at_most=n_cells)
+    pruned = lookup_join(resolved, rewrite, "_resolved", "_rw_cell", "left")
     pruned = pruned.withColumn("_pruned", F.col("_rw_pruned")).drop("_rw_cell", "_rw_pruned").filter(F.col("_src").isNotNull())
     if dim is None:
         return pruned.select("_src", "_resolved", "_pruned")
@@ -129,7 +129,7 @@ def encode_countries(df: DataFrame, col: str, aliases: DataFrame, dim: DataFrame
     counts = cell_counts(df, col)
     n_cells = counts.count()
     mapping = country_cell_mapping(counts, aliases, dim, share, n_cells).select("_src", "_cid")
-    joined = lookup_join(df, mapping, col, "_src", "left", rows_at_most=n_cells)
+    joined = lookup_join(df, mapping, col, "_src", "left")
     return joined.withColumn(col, F.col("_cid")).drop("_src", "_cid")
 
 
@@ -139,5 +139,5 @@ def prune_countries(df: DataFrame, col: str, aliases: DataFrame, share: float =
     counts = cell_counts(df, col)
     n_cells = counts.count()
     mapping = country_cell_mapping(counts, aliases, None, share, n_cells).select("_src", "_pruned")
-    joined = lookup_join(df, mapping, col, "_src", "left", rows_at_most=n_cells)
+    joined = lookup_join(df, mapping, col, "_src", "left")
     return joined.withColumn(col, F.col("_pruned")).drop("_src", "_pruned")

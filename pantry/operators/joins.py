@@ -1,58 +1,18 @@
-"""Lookup joins that stay safe when the lookup side grows or the probe side is skewed.
+"""Lookup joins: one plain equi-join, whatever the sizes.
 
-A lookup table (aliases, a dimension, one row per distinct cell or code) is broadcast
-only after its row count is checked against a bound. Beyond the bound the join is a
-shuffle join in which the probe side is salted: every probe row gets one of
-``salt_buckets`` salts from a hash of its values, and each lookup row is copied once
-per salt. A key that carries a large share of the probe rows (one country, one
-placeholder barcode) is then spread over ``salt_buckets`` tasks instead of one.
+Adaptive execution broadcasts the lookup side when its measured size allows, and otherwise
+splits the partitions of keys that carry a large share of the rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup rows here are a key and one or two short values: a million rows is a few tens
-# of megabytes per executor.
-MAX_BROADCAST_ROWS = 1_000_000
-SALT_BUCKETS = 64
 
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: str,
-    small_key: str,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
-    rows_at_most: int | None = None,
-) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left") -> DataFrame:
     """Joins ``big`` to a lookup table on big[big_key] == small[small_key].
 
-    ``rows_at_most`` is a known bound on the lookup table's rows (for example the row
-    count of a materialized table it was derived from); without it the rows are counted.
-    Column names of the two sides must not clash (except for the key when it has the
-    same name on both sides, which then appears once for left, semi and anti joins).
+    Column names of the two sides must not clash, except for the key: when it has the same
+    name on both sides it appears once.
     """
-    same = big_key == small_key
-    small_enough = rows_at_most <= max_broadcast_rows if rows_at_most is not None else fits(small, max_broadcast_rows)
-    if small_enough:
-        on = big_key if same else big[big_key] == small[small_key]
-        return big.join(F.broadcast(small), on, how)
-    salted_big = big.withColumn("_salt_l", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
-    salts = F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
-    salted_small = small.withColumn("_salt_r", F.explode(salts))
-    if same:
-        salted_small = salted_small.withColumnRenamed(small_key, "_key_r")
-        cond = (salted_big[big_key] == salted_small["_key_r"]) & (salted_big["_salt_l"] == salted_small["_salt_r"])
-        out = salted_big.join(salted_small, cond, how)
-        return out.drop("_salt_l", "_salt_r", "_key_r")
-    cond = (salted_big[big_key] == salted_small[small_key]) & (salted_big["_salt_l"] == salted_small["_salt_r"])
-    return salted_big.join(salted_small, cond, how).drop("_salt_l", "_salt_r")
+    return big.join(small, big_key if big_key == small_key else big[big_key] == small[small_key], how)

@@ -51,12 +51,3 @@ def lookup_products(codes: DataFrame, products: DataFrame, fields=("product_name
         *[F.lit(None).cast(products.schema[f].dataType).alias(f) for f in fields],
     )
     return found.unionByName(missing).withColumn("status", F.col("status").cast("int"))
-
-
-def found_rows(codes: DataFrame, products: DataFrame) -> DataFrame:
-    """Product rows whose code was requested (a semi join)."""
-    return lookup_join(products, codes.select("code").distinct(), "code", "code", "left_semi")
-
-
-def missing_codes(codes: DataFrame, products: DataFrame) -> DataFrame:
-    return codes.select("code").distinct().join(products.select("code"), "code", "left_anti")

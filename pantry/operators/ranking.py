@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantry.schema import ROW_ID
+from pantry.schema import ROW_ID, ROW_PLACE
 
 HASH = "_h"
 BUCKET = "_bucket"
@@ -26,8 +26,10 @@ MAX_BUCKET_BITS = 20
 
 
 def with_random_key(df: DataFrame, seed: int, stage: str, id_cols: Sequence[str] = ROW_ID) -> DataFrame:
-    """Adds a repeatable random 64-bit key from the seed, a per-step salt and the row id."""
-    return df.withColumn(HASH, F.xxhash64(F.lit(int(seed)), F.lit(stage), *[F.col(c) for c in id_cols]))
+    """Adds a repeatable random 64-bit key from the seed, a per-step salt and the row's
+    values. The place of a row only breaks ties between exact repeats, which can stand for
+    each other."""
+    return df.withColumn(HASH, F.xxhash64(F.lit(int(seed)), F.lit(stage), *[F.col(c) for c in id_cols if c != ROW_PLACE]))
 
 
 def bucket_bits_for(largest_group: int, target_rows: int = TARGET_BUCKET_ROWS, max_bits: int = MAX_BUCKET_BITS) -> int:

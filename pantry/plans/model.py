@@ -22,7 +22,7 @@ from pantry.operators.model import (
 )
 from pantry.operators.model import TEXT_FEATURES, text_hasher
 from pantry.plans.cleaning import country_tables, filter_products, text_columns
-from pantry.plans.common import products
+from pantry.plans.common import products, table
 from pantry.plans.dataset import build_dataset
 from pantry.schema import FEATURES, LABEL, ROW_ID, TEXT_COLUMNS
 from pantry.session import new_run_dir
@@ -40,7 +40,7 @@ def with_tokens(df: DataFrame, text_cols=MODEL_TEXT) -> DataFrame:
 
 def _balanced(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     aliases, dim = country_tables(spark, data_dir)
-    raw = products(spark, data_dir, with_row_id=True)
+    raw = table(spark, data_dir, "graded_products", with_row_id=True)
     return build_dataset(raw, aliases, dim, out)
 
 

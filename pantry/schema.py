@@ -165,6 +165,6 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 # Row identity columns attached when a table is scanned (file hash, row position in file).
-ROW_FILE = "_row_file"
-ROW_INDEX = "_row_index"
-ROW_ID = (ROW_FILE, ROW_INDEX)
+ROW_CONTENT = "_row_content"
+ROW_PLACE = "_row_place"
+ROW_ID = (ROW_CONTENT, ROW_PLACE)

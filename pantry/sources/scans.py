@@ -10,10 +10,13 @@ from pantry.sources.records import STRICT_JSON
 
 
 def parse_code_list(body) -> Column:
-    """The codes of a body that is exactly one JSON array, as written (no trimming or
-    padding); NULL when the body is not one array."""
+    """The string elements of a body that is exactly one JSON array, as written (no trimming
+    or padding); NULL when the body is not one array. Elements of other types are no codes."""
     wrapped = F.from_json(F.concat(F.lit("["), col_(body), F.lit("]")), "array<array<string>>", STRICT_JSON)
-    return F.when(F.size(wrapped) == 1, wrapped[0])
+    elements = F.try_variant_get(F.try_parse_json(col_(body)), "$", "array<variant>")
+    typed = F.arrays_zip(wrapped[0].alias("code"), F.transform(elements, F.schema_of_variant).alias("kind"))
+    codes = F.transform(F.filter(typed, lambda e: e["kind"] == "STRING"), lambda e: e["code"])
+    return F.when(F.size(wrapped) == 1, codes)
 
 
 def scanned_codes(lists: DataFrame, keep=("list_id",), body_col: str = "body") -> DataFrame:

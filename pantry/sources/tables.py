@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.schema import ROW_FILE, ROW_INDEX
+from pantry.schema import ROW_CONTENT, ROW_PLACE
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,10 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_row_id: bool
     ``spread_scan`` spreads a scan of a single file over the cores (see :func:`spread`);
     lookup tables of fixed small size are read as they are.
 
-    With ``with_row_id`` two columns identify each physical row: a hash of the file it
-    came from and its position in that file. The identity does not depend on how Spark
-    splits the scan, so random-but-repeatable orderings keyed on it are the same at any
-    partition count, and exact repeated rows stay distinct rows.
+    With ``with_row_id`` two columns identify each row: a hash of its values and, to tell
+    exact repeats apart, one of its place in the files. Random choices are keyed on the
+    values alone, so they stay the same when files are copied, split or merged.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if with_row_id:
@@ -44,13 +43,12 @@ def spread(df: DataFrame, max_partitions: int = MAX_SPREAD_PARTITIONS) -> DataFr
 
 def with_row_identity(df: DataFrame) -> DataFrame:
     """Adds the row identity of a parquet scan (see :func:`read_table`)."""
-    return df.withColumn(ROW_FILE, F.xxhash64(F.col("_metadata.file_path"))).withColumn(
-        ROW_INDEX, F.col("_metadata.row_index")
-    )
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return df.withColumns({ROW_CONTENT: F.xxhash64(*df.columns), ROW_PLACE: place})
 
 
 def drop_row_identity(df: DataFrame) -> DataFrame:
-    return df.drop(ROW_FILE, ROW_INDEX)
+    return df.drop(ROW_CONTENT, ROW_PLACE)
 
 
 def table_root(spark: SparkSession, name: str) -> str:

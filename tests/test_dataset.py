@@ -41,16 +41,16 @@ def test_stratified_split_quotas_are_exact(spark, any_dir):
 
 
 def test_split_of_7500_scored_rows(spark):
-    df = spark.range(7500).select(F.lit("h").alias("_row_file"), F.col("id").alias("_row_index"), F.lit("scored").alias("s"))
+    df = spark.range(7500).select(F.lit("h").alias("_row_content"), F.col("id").alias("_row_place"), F.lit("scored").alias("s"))
     counts = {r["split"]: r["count"] for r in stratified_split(df, "s").groupBy("split").count().collect()}
     assert counts == {"valid": 7, "test": 1125, "train": 6367, "unassigned": 1}
 
 
 def test_split_does_not_depend_on_partitioning(spark, sf_dir):
-    first = {(r["code"], r["split"]) for r in dataset._split_products(spark, sf_dir).select("_row_index", "code", "split").collect()}
+    first = {(r["code"], r["split"]) for r in dataset._split_products(spark, sf_dir).select("_row_place", "code", "split").collect()}
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        second = {(r["code"], r["split"]) for r in dataset._split_products(spark, sf_dir).select("_row_index", "code", "split").collect()}
+        second = {(r["code"], r["split"]) for r in dataset._split_products(spark, sf_dir).select("_row_place", "code", "split").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
@@ -67,7 +67,7 @@ def test_audit_split(spark, sf_dir):
 def test_thin_keeps_one_in_ten_unscored(spark):
     df = spark.createDataFrame(
         [("h", i, "train", i < 25) for i in range(40)] + [("h", 100 + i, "test", True) for i in range(1)],
-        "_row_file string, _row_index long, split string, unscored boolean",
+        "_row_content string, _row_place long, split string, unscored boolean",
     )
     kept = thin_rows(df, "split", F.col("unscored"), ("train", "test"), 9, 7)
     counts = Counter((r["split"], r["unscored"]) for r in kept.collect())
@@ -86,7 +86,7 @@ def test_thin_unscored_counts(spark, any_dir):
 def test_balance_five_three_nine_and_nulls(spark):
     labels = [0] * 5 + [1] * 3 + [2] * 9 + [None] * 4
     df = spark.createDataFrame(
-        [("h", i, "train", g) for i, g in enumerate(labels)], "_row_file string, _row_index long, split string, g int"
+        [("h", i, "train", g) for i, g in enumerate(labels)], "_row_content string, _row_place long, split string, g int"
     )
     counts = Counter(r["g"] for r in balance_classes(df, "g").collect())
     assert counts == {0: 3, 1: 3, 2: 3}

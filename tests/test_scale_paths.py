@@ -1,4 +1,4 @@
-"""The paths that only large inputs take: salted lookup joins and multi-bucket ranks,
+"""The paths that only large inputs take: shuffled lookup joins and multi-bucket ranks,
 forced here on small rows built by the tests."""
 
 from __future__ import annotations
@@ -26,33 +26,46 @@ def sides(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_equals_broadcast_join(sides, how):
-    big, small, _ = sides
-    broadcast = lookup_join(big, small, "k", "k2", how)
-    salted = lookup_join(big, small, "k", "k2", how, max_broadcast_rows=0, salt_buckets=7)
-    assert sorted(broadcast.columns) == sorted(salted.columns)
-    cols = sorted(broadcast.columns)
-    assert Counter(tuple(r) for r in salted.select(*cols).collect()) == Counter(tuple(r) for r in broadcast.select(*cols).collect())
-
-
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_on_a_shared_key_name(sides, how):
-    big, _, small = sides
-    broadcast = lookup_join(big, small, "k", "k", how)
-    salted = lookup_join(big, small, "k", "k", how, max_broadcast_rows=0, salt_buckets=5)
-    cols = sorted(broadcast.columns)
-    assert sorted(salted.columns) == cols
-    assert Counter(tuple(r) for r in salted.select(*cols).collect()) == Counter(tuple(r) for r in broadcast.select(*cols).collect())
+@pytest.mark.parametrize("shared_name", [False, True])
+def test_shuffled_join_equals_broadcast_join(spark, sides, how, shared_name):
+    big, renamed, same = sides
+    small, key = (same, "k") if shared_name else (renamed, "k2")
+    cols = sorted(lookup_join(big, small, "k", key, how).columns)
+    found = []
+    for limit in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            found.append(Counter(tuple(r) for r in lookup_join(big, small, "k", key, how).select(*cols).collect()))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found[0] == found[1]
+    assert sum(found[0].values()) == {"left": 304, "inner": 302, "left_semi": 302, "left_anti": 2}[how]
 
 
 def test_multi_bucket_rank_equals_plain_row_number(spark):
-    rows = [("f", i, "a" if i % 3 else "b") for i in range(2000)]
-    df = spark.createDataFrame(rows, "_row_file string, _row_index long, g string")
+    rows = [(i * 7, i, "a" if i % 3 else "b") for i in range(2000)]
+    df = spark.createDataFrame(rows, "_row_content long, _row_place long, g string")
     ranked = rank_in_groups(df, ["g"], 5, "t", target_bucket_rows=16)
     plain = with_random_key(df, 5, "t").withColumn(
-        "want", F.row_number().over(Window.partitionBy("g").orderBy(HASH, "_row_file", "_row_index"))
+        "want", F.row_number().over(Window.partitionBy("g").orderBy(HASH, "_row_content", "_row_place"))
     )
-    got = {(r["_row_index"]): (r["rank"], r["group_size"]) for r in ranked.collect()}
+    got = {(r["_row_place"]): (r["rank"], r["group_size"]) for r in ranked.collect()}
     sizes = Counter(r[2] for r in rows)
     for r in plain.collect():
-        assert got[r["_row_index"]] == (r["want"], sizes[r["g"]])
+        assert got[r["_row_place"]] == (r["want"], sizes[r["g"]])
+
+
+def test_split_survives_rewritten_files(spark, sf_dir, tmp_path):
+    from pantry.plans import dataset
+
+    spark.read.parquet(f"{sf_dir}/products.parquet").repartition(5).write.parquet(f"{tmp_path}/products.parquet")
+    first, second = (Counter(map(str, dataset.stratified_split(spark, str(folder)).collect())) for folder in (sf_dir, tmp_path))
+    assert first == second
+
+
+def test_only_string_elements_are_codes(spark):
+    from pantry.sources.scans import parse_code_list
+
+    bodies = ['["a",1,null,true,"1.50",["b"]]', "[]", "[1]", '{"a":1}', '["a"', None]
+    rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string")
+    assert [r[0] for r in rows.orderBy("k").select(parse_code_list(F.col("body"))).collect()] == [["a", "1.50"], [], [], None, None, None]
