@@ -77,7 +77,11 @@ def backfill_grade(grade, clamped_score) -> Column:
     return F.coalesce(col_(grade), score_band(clamped_score))
 
 
+def code_letter(code) -> Column:
+    """The letter of a grade code, a for 0 to e for 4."""
+    return _lookup(code, [(i, g) for i, g in enumerate(GRADE_LETTERS)])
+
+
 def score_letter(score) -> Column:
     """Grade letter of a 0..100 score, without clamping; outside, NULL or NaN give NULL."""
-    code = score_band(score)
-    return _lookup(code, [(i, g) for i, g in enumerate(GRADE_LETTERS)])
+    return code_letter(score_band(score))

@@ -60,6 +60,24 @@ class Selection:
     best_loss: float | None
 
 
+# Candidates whose loss on held-out training rows is at most this many times the lowest.
+CLOSE_LOSS = 1.25
+
+
+def shortlist(estimator: LinearRegression, grid: list, train: DataFrame, label: str, prediction: str = "prediction") -> list:
+    """The parameter maps that do well within ``train``: fitted on four fifths of its rows and
+    measured on the rest, their loss is close to the lowest. A validation split of a few rows
+    cannot tell a useless model from a good one, but may decide among good ones. Equal rows stay
+    on one side. With all rows on one side the whole grid is kept."""
+    folded = train.withColumn("_held", F.pmod(F.xxhash64(estimator.getFeaturesCol()), F.lit(5)) == 0)
+    fitted, held = folded.filter(~F.col("_held")), folded.filter("_held")
+    if fitted.isEmpty() or held.isEmpty():
+        return grid
+    losses = [mean_squared_error(estimator.fit(fitted, params).transform(held), label, prediction).first()["mse"] for params in grid]
+    log.info("losses on held-out training rows: %s", losses)
+    return [params for params, loss in zip(grid, losses) if loss <= CLOSE_LOSS * min(losses)]
+
+
 def select_best(
     pipeline: Pipeline,
     grid: list,
@@ -68,8 +86,8 @@ def select_best(
     label: str,
     prediction: str = "prediction",
 ) -> Selection:
-    """Fits one model per parameter map on ``train`` and keeps the one with the lowest
-    mean squared error on ``valid``; the earliest wins a tie.
+    """Fits one model per parameter map of the :func:`shortlist` on ``train`` and keeps the
+    one with the lowest mean squared error on ``valid``; the earliest wins a tie.
 
     The feature stages (all but the last, which is the estimator) are applied once and
     their output persisted; only the estimator is fitted per candidate. The selected
@@ -82,7 +100,7 @@ def select_best(
     valid_x = features.transform(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, best, best_loss, best_model, first_model = [], -1, None, None, None
-        for i, params in enumerate(grid):
+        for i, params in enumerate(shortlist(estimator, grid, train_x, label, prediction)):
             model = estimator.fit(train_x, params)
             first_model = first_model or model
             loss = mean_squared_error(model.transform(valid_x), label, prediction).first()["mse"]

@@ -140,17 +140,20 @@ def class_counts_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_counts_by(balanced, ["split"], LABEL).select("split", LABEL, F.col("n").cast("long"))
 
 
-def prepare(clean: DataFrame, seed: int = SEED) -> DataFrame:
+def prepare(clean: DataFrame, seed: int = SEED, medians_path: str | None = None) -> DataFrame:
     """Split clean rows and make them ready for training.
 
     The split rows are materialized first, since the medians, the thinning ranks and
     the output all read them. Medians are fitted on train before thinning. Train and
     test rows get clamped scores, nine in ten unscored rows dropped, imputed features
     and grades back-filled from the score; valid rows are only imputed. Unassigned rows
-    are dropped.
+    are dropped. The fitted medians are saved to ``medians_path``, if given.
     """
     split = materialize(with_split(clean, F.col("ecoscore_score"), seed).filter(F.col("split") != UNASSIGNED))
     medians = fit(split.filter(F.col("split") == "train"), FEATURES)
+    if medians_path:
+        medians.write.parquet(medians_path)
+        medians = medians.sparkSession.read.parquet(medians_path)
     train_test = F.col("split").isin("train", "test")
     clamped = split.withColumn("ecoscore_score", F.when(train_test, clamp(F.col("ecoscore_score"))).otherwise(F.col("ecoscore_score")))
     thinned = thin_rows(clamped, "split", F.col("stratum") == UNSCORED, ("train", "test"), 9, seed)
@@ -177,10 +180,10 @@ def raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dataset(raw: DataFrame, aliases: DataFrame, dim: DataFrame, out_dir: str, seed: int = SEED) -> DataFrame:
     """Raw rows to balanced train, test and valid rows written per split under
-    ``out_dir``. The prepared rows are written first (cutting the lineage of the
+    ``out_dir``, beside the medians of train. The prepared rows are written first (cutting the lineage of the
     cleaning, splitting and imputing plans), then balanced and written partitioned by
     split; returns the balanced rows read back."""
-    prepared = prepare(clean_product_rows(raw, aliases, dim, keep=ROW_ID), seed)
+    prepared = prepare(clean_product_rows(raw, aliases, dim, keep=ROW_ID), seed, f"{out_dir}/medians")
     spark = raw.sparkSession
     prepared.write.mode("errorifexists").parquet(f"{out_dir}/prepared")
     staged = spark.read.parquet(f"{out_dir}/prepared")

@@ -12,6 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantry.functions.grades import backfill_grade, code_letter
+from pantry.functions.numeric import clamp
+from pantry.operators.impute import impute_medians
 from pantry.operators.model import (
     regression_pipeline,
     default_grid,
@@ -21,7 +24,7 @@ from pantry.operators.model import (
     tokens,
 )
 from pantry.operators.model import TEXT_FEATURES, text_hasher
-from pantry.plans.cleaning import country_tables, filter_products, text_columns
+from pantry.plans.cleaning import clean_product_rows, country_tables, filter_products, text_columns
 from pantry.plans.common import products, table
 from pantry.plans.dataset import build_dataset
 from pantry.schema import FEATURES, LABEL, ROW_ID, TEXT_COLUMNS
@@ -97,6 +100,45 @@ def predict_grades(spark: SparkSession, data_dir: str, text_cols=MODEL_TEXT) ->
     return result.select("code", "split", LABEL, PREDICTION)
 
 
+def evaluate_grade_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the model grades the test and valid splits: per split the rows, how many
+    rounded predictions miss the true grade, the mean squared error, and the error of always
+    predicting the mean grade of train. A split without rows has counts of 0."""
+    _, data, selection = _fit(spark, data_dir, "evaluate_grade_model")
+    mean = data.filter(F.col("split") == "train").agg(F.avg("_label")).first()[0]
+    scored = _score(selection.model, data).select("split", F.col("_label"), PREDICTION)
+    return grade_errors(scored, mean)
+
+
+def grade_errors(scored: DataFrame, mean: float) -> DataFrame:
+    """Errors per split of rows (split, _label, predicted_ecoscore_tags); ``mean`` is the
+    prediction to compare with."""
+    missed = F.bround(PREDICTION, 0) != F.col("_label")
+    errors = scored.groupBy("split").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(missed).alias("n_miss"),
+        F.avg(F.pow(F.col(PREDICTION) - F.col("_label"), 2)).alias("mse"),
+        F.avg(F.pow(F.lit(mean) - F.col("_label"), 2)).alias("baseline_mse"),
+    )
+    splits = scored.sparkSession.createDataFrame([("test",), ("valid",)], "split string")
+    counted = splits.join(errors, "split", "left").fillna(0, ["n_rows", "n_miss"])
+    share = 100.0 * F.try_divide("n_miss", "n_rows")
+    return counted.select("split", "n_rows", "n_miss", share.alias("pct_miss"), "mse", "baseline_mse")
+
+
+def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grades every usable product that has neither a grade nor a score, with the saved and
+    reloaded model: the model's number and the letter nearest to it."""
+    out, _, selection = _fit(spark, data_dir, "predict_missing_grades")
+    model = save_and_reload(selection.model, f"{out}/model")
+    clean = clean_product_rows(table(spark, data_dir, "graded_products"), *country_tables(spark, data_dir), keep=())
+    ungraded = clean.filter(backfill_grade(LABEL, clamp("ecoscore_score")).isNull())
+    ready = impute_medians(ungraded, spark.read.parquet(f"{out}/data/medians"), FEATURES)
+    scored = model.transform(with_tokens(ready))
+    letter = code_letter(clamp(F.bround("prediction", 0), 0.0, 4.0).cast("int"))
+    return scored.select("code", F.col("prediction").alias(PREDICTION), letter.alias("predicted_grade"))
+
+
 def featurize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean product's model text as a fixed-width hashed vector of its first 128
     lower-cased tokens. Only the row filters and text cleaners of the cleaning step are

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions.grades import backfill_grade, first_tag, grade_code
-from pantry.functions.numeric import clamp_score, parse_number
+from pantry.functions.numeric import clamp, clamp_score, parse_number
 from pantry.operators import profile
 from pantry.plans import sqlparts as q
+from pantry.plans.cleaning import clean_product_rows, country_tables
 from pantry.plans.common import products
-from pantry.schema import SENTINELS
+from pantry.schema import FEATURES, SENTINELS
 
 PROFILED_TEXT = (
     "pnns_groups_1",
@@ -90,6 +91,23 @@ PROFILE_VALUES_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _plain_number(c: str):
+    """A number as decimal text without an exponent or a fraction of zeros."""
+    text = F.col(c).try_cast("decimal(38,15)").cast("string")
+    return F.coalesce(F.regexp_replace(text, r"\.?0+$", ""), F.col(c).cast("string"))
+
+
+CLEAN_TEXTS = ("stores", "food_group", "nutrient_level", "categories", "main_category")
+CLEAN_NUMBERS = ("ecoscore_tags", "ecoscore_score", *FEATURES)
+
+
+def profile_clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value frequencies of the clean product table, with scores clamped to 0 to 100."""
+    clean = clean_product_rows(products(spark, data_dir), *country_tables(spark, data_dir), keep=())
+    clean = clean.withColumn("ecoscore_score", clamp("ecoscore_score"))
+    return profile.profile_values(clean, {c: F.col(c) for c in CLEAN_TEXTS} | {c: _plain_number(c) for c in CLEAN_NUMBERS})
+
+
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column but the barcode: percent of rows NULL and percent holding a placeholder."""
     df = products(spark, data_dir)

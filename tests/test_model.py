@@ -20,10 +20,8 @@ def test_train_grade_regressor_scores_every_held_out_row(spark, sf_dir):
     preds = model.predict_grades(spark, sf_dir).cache()
     assert preds.filter(F.col("predicted_ecoscore_tags").isNull()).count() == 0
     assert {r["split"] for r in preds.select("split").distinct().collect()} <= {"test", "valid"}
-    # In these tables the grade is independent of the permitted features, so the
-    # selected model can at best match the mean; it must not overfit beyond it.
     mse, baseline = _test_mse(preds)
-    assert mse <= baseline * 1.05
+    assert mse <= 0.8 * baseline
 
 
 def test_pipeline_learns_a_grade_that_follows_the_features(spark):
@@ -64,3 +62,23 @@ def test_featurize_text_is_fixed_width(spark, sf_dir):
     rows = model.featurize_text(spark, sf_dir).limit(50).collect()
     assert {r["features"].size for r in rows} == {model.TEXT_FEATURES}
     assert all(r["n_tokens"] <= 128 for r in rows)
+
+
+def test_grade_errors_count_every_split(spark):
+    rows = [("test", 2.0, 2.5), ("test", 3.0, 2.5), ("test", 0.0, -1.0)]
+    scored = spark.createDataFrame(rows, f"split string, _label double, {model.PREDICTION} double")
+    test, valid = model.grade_errors(scored, 2.0).orderBy("split").collect()
+    assert (test["n_rows"], test["n_miss"]) == (3, 2)
+    assert round(test["mse"], 6) == 0.5 and round(test["baseline_mse"], 6) == round(5 / 3, 6)
+    assert tuple(valid) == ("valid", 0, 0, None, None, None)
+
+
+def test_model_evaluation_beats_the_mean(spark, sf_dir):
+    test = model.evaluate_grade_model(spark, sf_dir).where("split = 'test'").first()
+    assert test["n_rows"] > 0 and test["mse"] <= 0.8 * test["baseline_mse"]
+
+
+def test_missing_grades_are_all_predicted(spark, sf_dir):
+    found = model.predict_missing_grades(spark, sf_dir)
+    assert not found.isEmpty()
+    assert found.where(f"{model.PREDICTION} is null or predicted_grade not in ('a', 'b', 'c', 'd', 'e')").isEmpty()
