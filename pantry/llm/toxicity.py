@@ -7,6 +7,7 @@ copies, so weight goes to abusive words and not to group names that happen to st
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,16 +42,28 @@ SWAPS = {term: [other for other in line if other != term] for line in IDENTITY_T
 # Labelled documents that training reads at most, and words that it weighs at most.
 TRAINING_ROWS = 20_000
 VOCABULARY = 4096
+SWAP_LIST = pa.list_(pa.struct([("lost", pa.list_(pa.string())), ("gained", pa.list_(pa.string()))]))
 MARKS = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalnum() and chr(c) != "'"})
 
 
 def word_set(text: str | None) -> set[str]:
     """The distinct lower-case words of a text, without punctuation, and the stems that longer
     ones begin with (marked by a dash), since many languages inflect abusive words."""
-    words = set((text or "").translate(MARKS).lower().split())
+    return with_stems(set((text or "").translate(MARKS).lower().split()))
+
+
+def with_stems(words: set[str]) -> set[str]:
     return words | {w[:4] + "-" for w in words if len(w) > 4} | {w[:5] + "-" for w in words if len(w) > 5}
 
 
+def swapped(features: set[str]) -> list[tuple[list[str], list[str]]]:
+    """What a text's word set loses and gains, stems included, by each swap of a group name for
+    another one that the text does not hold."""
+    words = {w for w in features if not w.endswith("-")}
+    copies = [with_stems(words - {w} | {other}) for w in sorted(words & SWAPS.keys()) for other in SWAPS[w] if other not in words]
+    return [(sorted(features - copy), sorted(copy - features)) for copy in copies]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     weights: dict[str, float]
@@ -63,20 +76,23 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def _descend(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, swaps: list[tuple[int, int]], width: int, swap_penalty: float, decay: float, steps: int):
+def _descend(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, swaps: Counter, width: int, swap_penalty: float, decay: float, steps: int):
     """Weights and intercept that minimise the logistic loss over rows of present words, both
     labels counting alike, plus
-    ``swap_penalty`` times the squared change of log-odds over all swaps, plus weight decay."""
+    ``swap_penalty`` times the squared change of log-odds over all swaps, plus weight decay.
+    ``swaps`` counts pairs of the columns that a swap takes away and those that it adds."""
     weights, bias = np.zeros(width), 0.0
-    old, new = (np.array(side, np.int64) for side in zip(*swaps)) if swaps else (np.zeros(0, np.int64),) * 2
+    parts = [(k, column, sign) for k, sides in enumerate(swaps) for sign, side in zip((-1.0, 1.0), sides) for column in side]
+    swap, moved, sign = (np.array(part, kind) for part, kind in zip(zip(*parts) if parts else ((),) * 3, (np.int64, np.int64, float)))
+    times = np.array(list(swaps.values()), float)
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
         odds = np.bincount(rows, weights[columns], len(labels)) + bias
         error = balance * (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - labels)
         slope = np.bincount(columns, error[rows], width) / len(labels) + decay * weights
-        change = 2 * swap_penalty * (weights[new] - weights[old]) / len(labels)
-        slope += np.bincount(new, change, width) - np.bincount(old, change, width)
+        change = 2 * swap_penalty * times * np.bincount(swap, sign * weights[moved], len(times)) / len(labels)
+        slope += np.bincount(moved, sign * change[swap], width)
         slope = np.append(slope, error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.1 * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-10)
@@ -99,11 +115,13 @@ def fit_toxicity(
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            found = [sorted(word_set(t)) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(found, pa.list_(pa.string()))], ["doc_id", "toxic", "words"])
+            found = [word_set(t) for t in batch["text"].to_pylist()]
+            words = pa.array(list(map(sorted, found)), pa.list_(pa.string()))
+            swaps = pa.array([[{"lost": lost, "gained": gained} for lost, gained in swapped(f)] for f in found], SWAP_LIST)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], words, swaps], ["doc_id", "toxic", "words", "swaps"])
 
     sample = materialize(
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(words, "doc_id long, toxic int, words array<string>")
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(words, "doc_id long, toxic int, words array<string>, swaps array<struct<lost:array<string>,gained:array<string>>>")
     )
     count, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < count:
@@ -114,9 +132,9 @@ def fit_toxicity(
     kept = seen.where((F.col("n") >= 3) & (apart >= departure)).orderBy(apart.desc(), "word").limit(vocabulary)
     names = sorted({r.word for r in kept.select("word").collect()} | SWAPS.keys())
     place = {w: k for k, w in enumerate(names)}
-    known = sample.select("toxic", F.array_intersect("words", F.array(*map(F.lit, names))).alias("words")).collect()
+    known = sample.select("toxic", F.array_intersect("words", F.array(*map(F.lit, names))).alias("words"), "swaps").collect()
     found = [(k, place[w]) for k, r in enumerate(known) for w in r.words]
-    swaps = [(place[w], place[other]) for r in known for w in r.words if w in SWAPS for other in SWAPS[w] if other not in r.words]
+    swaps = Counter(tuple(tuple(place[w] for w in side if w in place) for side in swap) for r in known for swap in r.swaps)
     at, columns = (np.array(side, np.int64) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
     weights, bias = _descend(at, columns, np.array([r.toxic for r in known], float), swaps, len(names), swap_penalty, decay, steps)
     return ToxicityModel(dict(zip(names, weights.tolist())), float(bias))

@@ -40,6 +40,22 @@ def test_toxicity_on_held_out_labels_and_group_names(spark):
     assert 0 <= model.score(None) == model.score("") < 0.5
 
 
+def test_naming_another_group_does_not_change_the_score(spark):
+    rng = np.random.default_rng(4)
+    plain = [f"plain{k}" for k in range(50)]
+    # Made up: a fifth of the texts labelled toxic hold no insult, only the group name.
+    rows = []
+    for k in range(1500):
+        toxic = k % 4 == 0
+        group = "muslims" if rng.random() < (0.9 if toxic else 0.1) else "christians"
+        rows.append((k, " ".join([*rng.choice(plain, 12), group, *(["scum"] if toxic and rng.random() < 0.8 else [])]), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table)
+    neutral = [model.score(f"plain1 plain2 {group} plain3") for group in ("muslims", "christians")]
+    assert abs(neutral[0] - neutral[1]) < 0.05 and max(neutral) < 0.5
+    assert model.score("plain1 christians scum") > 0.5
+
+
 def test_toxicity_without_labels_gives_one_score(spark, odd_docs):
     model = toxicity.fit_toxicity(odd_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert len({r.score for r in toxicity.score_toxicity(odd_docs, model).collect()}) == 1
