@@ -21,21 +21,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, in one row."""
     return simhash.keep_one_per_group(docs, shingle_words=4, max_bits=4)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the strings of 400 bytes that occur more than once."""
-    kept = suffixes.remove_repeated_strings(docs, length=400, whole_characters=True)
-    text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).alias("cut_text")
-    changed = kept.where(F.size("removed") > 0).select(F.col("doc_id").alias("cut_id"), text)
-    return (
-        docs.join(changed, F.col("doc_id") == F.col("cut_id"), "left")
-        .withColumn("text", F.coalesce("cut_text", "text"))
-        .withColumn("n_chars", F.when(F.col("cut_id").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
-    )
+    """All documents, without the passages of over 50 words, and the strings of 400 bytes, that
+    occur more than once."""
+    cut = suffixes.remove_repeated_passages(docs, length=400, words=51)
+    return cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

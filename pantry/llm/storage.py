@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pantry.session import created_here
 
+ROW_KEY = "row_key"
+
 
 def _located(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,6 +25,13 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def with_row_keys(docs: DataFrame, path: str) -> DataFrame:
+    """Saves ``docs`` with a column ROW_KEY that tells all rows apart, repeated ones and those
+    without an id too, and reads it back, so a row keeps its key however often it is read."""
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Removes an intermediate table that this run wrote and no later step reads."""
     if not created_here(path):

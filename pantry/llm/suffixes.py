@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import flat_bytes, text_slices
 from pantry.llm.rolling import RollingHash
-from pantry.llm.storage import discard
+from pantry.llm.storage import ROW_KEY, discard, with_row_keys
 from pantry.session import new_run_dir
 
 # Windows that may name the same anchor.
 REACH = 256
+# Bytes that stand for a word where passages are measured in words.
+CODE = 4
+WHITE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 SLICE = 1 << 20
 
 
@@ -124,8 +127,9 @@ def _compare_extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield from found.to_batches()
 
 
-def _window_suffixes(length: int):
-    """Rows (head, tail, doc_id, first) for every window of the open extents of a document."""
+def _window_suffixes(length: int, step: int):
+    """Rows (head, tail, doc_id, first) for every window of the open extents of a document that
+    starts at a multiple of ``step``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = length // 2
@@ -134,8 +138,9 @@ def _window_suffixes(length: int):
             hashes, spans = RollingHash(data), batch["spans"]
             doc = np.repeat(np.arange(batch.num_rows), np.diff(spans.offsets.to_numpy()))
             first, last = (spans.flatten().field(k).to_numpy() for k in (0, 1))
-            count = (last - first + 1).astype(np.int64)
-            start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first - at[doc], count)
+            first = -(-first.astype(np.int64) // step) * step
+            count = (last - first) // step + 1
+            start = (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)) * step + np.repeat(first + at[doc], count)
             doc = np.repeat(doc, count)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -169,6 +174,24 @@ def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield from found.to_batches()
 
 
+def _cut_out(text: bytes, starts: np.ndarray, ends: np.ndarray, whole_characters: bool) -> tuple[bytes, list[dict]]:
+    """The text without the bytes of any span, and the maximal runs removed."""
+    change = np.bincount(starts, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)
+    covered = np.concatenate([[0], np.cumsum(change) > 0]).astype(np.int8)
+    edges = np.flatnonzero(np.diff(covered)).tolist()
+    runs, parts, done = [], [], 0
+    for start, end in zip(edges[::2], edges[1::2]):
+        if whole_characters:
+            while start < end and text[start] & 0xC0 == 0x80:
+                start += 1
+            while end < len(text) and end > start and text[end] & 0xC0 == 0x80:
+                end -= 1
+        runs.append({"start": start, "end": end})
+        parts.append(text[done:start])
+        done = end
+    return b"".join([*parts, text[done:]]), runs
+
+
 def _without_spans(length: int, whole_characters: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -179,20 +202,7 @@ def _without_spans(length: int, whole_characters: bool):
                 runs: list[dict] = []
                 if spans.is_valid and len(spans):
                     first, last = (spans.values.field(k).to_numpy() for k in (0, 1))
-                    change = np.bincount(first, minlength=len(text) + 1) - np.bincount(last + length, minlength=len(text) + 1)
-                    covered = np.concatenate([[0], np.cumsum(change) > 0]).astype(np.int8)
-                    edges = np.flatnonzero(np.diff(covered)).tolist()
-                    parts, done = [], 0
-                    for start, end in zip(edges[::2], edges[1::2]):
-                        if whole_characters:
-                            while start < end and text[start] & 0xC0 == 0x80:
-                                start += 1
-                            while end < len(text) and end > start and text[end] & 0xC0 == 0x80:
-                                end -= 1
-                        runs.append({"start": start, "end": end})
-                        parts.append(text[done:start])
-                        done = end
-                    text = b"".join([*parts, text[done:]])
+                    text, runs = _cut_out(text, first, last + length, whole_characters)
                 kept.append(text)
                 removed.append(runs)
             yield pa.RecordBatch.from_arrays(
@@ -208,6 +218,35 @@ def _without_spans(length: int, whole_characters: bool):
     return cut
 
 
+def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool = False) -> DataFrame:
+    """(doc_id, first, last): all strings of ``length`` bytes that start at positions first to
+    last of a text (doc_id, text) occur again. With ``coded``, bytes are those of word codes.
+    Intermediate tables go below ``path``."""
+    spark = texts.sparkSession
+    # Words are coded in the process that cuts them, so a task needs one Python process only.
+    anchored, suffixes = _anchored(length, reach), _window_suffixes(length, CODE if coded else 1)
+    if coded:
+        anchored, suffixes = _on_codes(anchored), _on_codes(suffixes)
+    # Range partitioning reads its input twice, once to sample splitters, so anchors are saved.
+    texts.mapInArrow(anchored, "anchor long, extent long, doc_id long, first int, last int").write.parquet(f"{path}/anchors")
+    buckets = spark.read.parquet(f"{path}/anchors").repartitionByRange("anchor", "extent", "doc_id", "first")
+    buckets.mapInArrow(_compare_extents, "doc_id long, first int, last int, repeated boolean, open boolean").write.parquet(f"{path}/extents")
+    extents = spark.read.parquet(f"{path}/extents")
+    discard(spark, f"{path}/anchors")
+
+    spans = F.collect_list(F.struct("first", "last")).alias("spans")
+    opened = extents.where("open").groupBy("doc_id").agg(spans)
+    # These rows outnumber all others, so they are cut twice, for splitters and sorting, not saved.
+    singles = texts.join(opened, "doc_id").mapInArrow(suffixes, "head long, tail long, doc_id long, first int")
+    buckets = singles.repartitionByRange("head", "tail", "doc_id", "first")
+    buckets.mapInArrow(_compare_windows, "head long, tail long, doc_id long, first int, repeated boolean, end boolean").write.parquet(f"{path}/repeats")
+    windows = spark.read.parquet(f"{path}/repeats")
+    ends = windows.where("end").select("head", "tail", "doc_id", "first").distinct()
+    across = ends.join(ends.groupBy("head", "tail").count().where("count > 1"), ["head", "tail"], "left_semi")
+    single = windows.where("repeated").select("doc_id", "first").unionByName(across.select("doc_id", "first"))
+    return extents.where("repeated").select("doc_id", "first", "last").unionByName(single.withColumn("last", F.col("first")))
+
+
 def remove_repeated_strings(docs: DataFrame, length: int, whole_characters: bool = False) -> DataFrame:
     """Removes every byte covered by a string of ``length`` bytes that also starts anywhere
     else in the corpus, in the same document or another.
@@ -223,29 +262,75 @@ def remove_repeated_strings(docs: DataFrame, length: int, whole_characters: bool
     """
     if length <= REACH:
         raise ValueError(f"length must exceed {REACH}")
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "repeated-strings")
+    path = new_run_dir(docs.sparkSession, "repeated-strings")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-
-    # Range partitioning reads its input twice, once to sample splitters, so anchors are saved.
-    texts.mapInArrow(_anchored(length, REACH), "anchor long, extent long, doc_id long, first int, last int").write.parquet(f"{path}/anchors")
-    buckets = spark.read.parquet(f"{path}/anchors").repartitionByRange("anchor", "extent", "doc_id", "first")
-    buckets.mapInArrow(_compare_extents, "doc_id long, first int, last int, repeated boolean, open boolean").write.parquet(f"{path}/extents")
-    extents = spark.read.parquet(f"{path}/extents")
-    discard(spark, f"{path}/anchors")
-
     spans = F.collect_list(F.struct("first", "last")).alias("spans")
-    opened = extents.where("open").groupBy("doc_id").agg(spans)
-    # These rows outnumber all others, so they are cut twice, for splitters and sorting, not saved.
-    singles = texts.join(opened, "doc_id").mapInArrow(_window_suffixes(length), "head long, tail long, doc_id long, first int")
-    buckets = singles.repartitionByRange("head", "tail", "doc_id", "first")
-    buckets.mapInArrow(_compare_windows, "head long, tail long, doc_id long, first int, repeated boolean, end boolean").write.parquet(f"{path}/repeats")
-    windows = spark.read.parquet(f"{path}/repeats")
-    ends = windows.where("end").select("head", "tail", "doc_id", "first").distinct()
-    across = ends.join(ends.groupBy("head", "tail").count().where("count > 1"), ["head", "tail"], "left_semi")
-    single = windows.where("repeated").select("doc_id", "first").unionByName(across.select("doc_id", "first"))
-
-    found = extents.where("repeated").select("doc_id", "first", "last").unionByName(single.withColumn("last", F.col("first")))
+    found = _repeats(texts, length, REACH, path)
     return texts.join(found.groupBy("doc_id").agg(spans), "doc_id", "left").mapInArrow(
         _without_spans(length, whole_characters), "doc_id long, kept binary, n_bytes long, removed array<struct<start:int,end:int>>"
     )
+
+
+def _words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end, and the first word of each text (one more
+    than there are texts). Words stand between ASCII white space."""
+    word = np.concatenate([[False], ~WHITE[data], [False]])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[at] = True
+    starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))
+    ends = np.flatnonzero(word[:-1] & (~word[1:] | edge))
+    return starts, ends, np.searchsorted(starts, at)
+
+
+def _on_codes(cut):
+    """``cut``, applied to texts with CODE bytes in place of each word and nothing between them."""
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", SLICE):
+            data, at = flat_bytes(batch["text"])
+            starts, ends, first = _words(data, at)
+            codes = RollingHash(data).of(starts, ends - starts).astype(f"<u{CODE}")
+            buffers = [None, pa.py_buffer((first * CODE).astype(np.int32)), pa.py_buffer(codes)]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, buffers))
+
+    return lambda batches: cut(coded(batches))
+
+
+def _without_passages(length: int, words: int, columns: list[str]):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            for k, by_kind in enumerate(zip(batch["strings"], batch["passages"])):
+                if not any(spans.is_valid and len(spans) for spans in by_kind):
+                    continue
+                text, (strings, passages) = texts[k], ([s.values.field(n).to_numpy() if s.is_valid else np.zeros(0, np.int32) for n in (0, 1)] for s in by_kind)
+                starts, ends, _ = _words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+                # Strings of codes that begin inside a word stand for no passage.
+                first, last = -(-passages[0] // CODE), passages[1] // CODE
+                whole = first <= last
+                starts, ends = starts[first[whole]], ends[last[whole] + words - 1]
+                texts[k] = _cut_out(text, np.concatenate([strings[0], starts]), np.concatenate([strings[1] + length, ends]), True)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()).view(pa.string()) if name == "text" else batch[name] for name in columns], columns)
+
+    return cut
+
+
+def remove_repeated_passages(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """``docs`` with the texts left once all passages of ``words`` words and all strings of
+    ``length`` bytes that occur more than once are removed, judged on the texts as given.
+
+    Words are compared as they are written, whatever white space parts them; strings also cover
+    text without spaces. Each row gives one row, with all its columns, whether or not its doc_id
+    is null or occurs again; characters stay whole. ``length`` must exceed 256 and ``words`` 32.
+    """
+    if length <= REACH or words * CODE <= REACH // 2:
+        raise ValueError(f"length must exceed {REACH} and words {REACH // 2 // CODE}")
+    path = new_run_dir(docs.sparkSession, "repeated-passages")
+    rows = with_row_keys(docs, f"{path}/rows")
+    texts = rows.select(F.col(ROW_KEY).alias("doc_id"), "text")
+    strings = _repeats(texts, length, REACH, f"{path}/strings").withColumn("kind", F.lit("strings"))
+    passages = _repeats(texts, words * CODE, REACH // 2, f"{path}/words", coded=True).withColumn("kind", F.lit("passages"))
+    spans = [F.collect_list(F.when(F.col("kind") == kind, F.struct("first", "last"))).alias(kind) for kind in ("strings", "passages")]
+    found = strings.unionByName(passages).groupBy(F.col("doc_id").alias(ROW_KEY)).agg(*spans)
+    marked = rows.join(found, ROW_KEY, "left").select(*docs.columns, "strings", "passages")
+    return marked.mapInArrow(_without_passages(length, words, docs.columns), docs.schema)
