@@ -35,3 +35,10 @@ def test_cut_texts_return_to_their_own_rows(spark):
     texts = [(7, f"{own[0]} {shared}"), (7, f"{own[1]} {shared}"), (None, f"{own[2]} {shared}"), (None, own[3])]
     found = corpus_pipeline.remove_repeated_passages(spark, table(spark, texts), "").collect()
     assert sorted((str(r.doc_id), r.text.strip()) for r in found) == sorted([("7", own[0]), ("7", own[1]), ("None", own[2]), ("None", own[3])])
+
+
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    a, b, c, d = (prose(k, 120) for k in range(30, 34))
+    texts = [(5, a), (5, a), (2, b), (None, b), (None, c), (None, c), (5, d)]
+    found = corpus_pipeline.drop_near_duplicates(spark, table(spark, texts), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in found) == sorted([("5", a), ("2", b), ("None", c), ("5", d)])
