@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantry.llm import lexicon, neighbours, packing, passages, simhash, suffixes, token_files, toxicity
+from pantry.llm import lexicon, near_vectors, neighbours, packing, passages, resampling, simhash, suffixes, token_files, toxicity
 from pantry.session import new_run_dir
 
 
@@ -81,3 +81,15 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document, by fingerprints of four-word shingles."""
     groups = simhash.simhash_groups(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents drawn for their likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=25)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors that each one belongs to, and whether it stands for it."""
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    groups = near_vectors.near_vector_groups(vectors, cosine=0.95)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
