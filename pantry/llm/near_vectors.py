@@ -2,7 +2,8 @@
 
 Vectors are scaled to length one, where a high cosine is a small distance. Each table projects them
 on random normal directions and cuts the projections into steps; vectors with equal steps share a
-bucket. All pairs within a bucket are then compared by their exact cosine.
+bucket. Vectors that prove to have no near one in their buckets are cleared first, by short sketches;
+all pairs of the others within a bucket are then compared by their exact cosine.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ STEP = 2.0
 CROWD = 64
 # Rows of a bucket that one comparison takes on each side; larger buckets are divided.
 BLOCK = 2048
+# Components of a sketch and the whole numbers that one unit is cut into.
+SKETCH, GRAIN = 24, 127
+# Rows of a table that is sent to every executor, at most.
+SMALL_TABLE = 100_000
 
 
 def _same_step(distance: float) -> float:
@@ -52,9 +57,13 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def _hashed(directions: int, tables: int, seed: int, with_vectors: bool):
-    """One row per vector and table: its bucket, and what a comparison needs. The hashes of all
-    tables go along, since a pair that meets in several tables counts only in the first."""
+def _hashed(directions: int, tables: int, seed: int, whole: bool):
+    """One row per vector and table: its bucket with either a sketch or, if ``whole``, what the exact
+    comparison needs. The hashes of all tables belong to that, since a pair that meets in several
+    tables counts only in the first.
+
+    A sketch is the vector's projection on a few perpendicular directions, in single bytes. Sketches
+    are never farther apart than their vectors, but for the rounding."""
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn: dict[int, tuple] = {}
@@ -70,20 +79,51 @@ def _hashed(directions: int, tables: int, seed: int, with_vectors: bool):
                             rng.normal(size=(width, tables * directions)),
                             rng.uniform(0, 1, tables * directions),
                             rng.integers(1, 1 << 62, directions) | 1,
+                            np.linalg.qr(rng.normal(size=(width, min(width, SKETCH))))[0],
                         )
-                    lines, offsets, mix = drawn[width]
-                    steps = np.floor(_unit(_matrix(rows["vector"])) @ lines / STEP + offsets).astype(np.int64)
+                    lines, offsets, mix, axes = drawn[width]
+                    vectors = _unit(_matrix(rows["vector"]))
+                    steps = np.floor(vectors @ lines / STEP + offsets).astype(np.int64)
                     mixed = steps.reshape(len(rows), tables, directions) @ mix + width
                     hashes = (mixed ^ (mixed >> 31)).astype(np.uint32)
-                    packed = pa.array([h.tobytes() for h in hashes], pa.binary())
+                    if whole:
+                        extra = {"n": rows["n"], "width": rows["width"], "hashes": pa.array([h.tobytes() for h in hashes]), "vector": rows["vector"]}
+                    else:
+                        sketch = np.zeros((len(rows), SKETCH), np.int8)
+                        sketch[:, : axes.shape[1]] = np.rint(vectors @ axes * GRAIN)
+                        extra = {"sketch": pa.array([s.tobytes() for s in sketch])}
                     for table in range(tables):
                         bucket = pa.array(hashes[:, table].astype(np.int64) | (table << 32))
-                        extra = {"n": rows["n"], "width": rows["width"], "hashes": packed, "vector": rows["vector"]} if with_vectors else {}
                         yield pa.RecordBatch.from_pydict({"bucket": bucket, ROW_KEY: rows[ROW_KEY], **extra})
 
     return buckets
 
 
+def _runs(*ids: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of two or more rows that agree in all ``ids``."""
+    changed = np.logical_or.reduce([i[1:] != i[:-1] for i in ids])
+    cuts = np.concatenate([[0], np.flatnonzero(changed) + 1, [len(ids[0])]])
+    several = np.diff(cuts) > 1
+    return zip(cuts[:-1][several].tolist(), cuts[1:][several].tolist())
+
+
+def _with_partner(cosine: float):
+    """The rows whose sketch leaves room for a near vector in the same bucket."""
+    limit = (GRAIN * math.sqrt(2 - 2 * cosine) + math.sqrt(SKETCH)) ** 2 + 1
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket"):
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.int8).reshape(-1, SKETCH).astype(np.float32)
+            sizes, found = (sketches**2).sum(axis=1), np.zeros(len(sketches), bool)
+            for start, end in _runs(table["bucket"].to_numpy()):
+                some, size = sketches[start:end], sizes[start:end]
+                near = size[:, None] + size - 2 * (some @ some.T) <= limit
+                found[start:end] = near.sum(axis=1) > 1
+            yield pa.RecordBatch.from_arrays([pa.array(table[ROW_KEY].to_numpy()[found])], [ROW_KEY])
+
+    return search
+
+
 def _links(group: pa.RecordBatch, cosine: float) -> pa.RecordBatch | None:
     """Compares both sides of one pairing. For every row with links: to how many vectors it is
     linked here and in no earlier table, and a row that it is connected with."""
@@ -117,10 +157,8 @@ def _compared(cosine: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "pairing"):
             rows = table.combine_chunks().to_batches()[0]
-            ids = np.stack([rows[name].to_numpy() for name in ("pairing", "bucket", "width")])
-            cuts = [0, *(np.flatnonzero((ids[:, 1:] != ids[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                if end - start > 1 and (found := _links(rows.slice(start, end - start), cosine)):
+            for start, end in _runs(*(rows[name].to_numpy() for name in ("pairing", "bucket", "width"))):
+                if found := _links(rows.slice(start, end - start), cosine):
                     yield found
 
     return compare
@@ -149,10 +187,21 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.95, missed: float =
     distinct = with_row_keys(distinct, f"{path}/distinct")
     shape = table_shape(distinct.count(), cosine, missed)
 
-    places = distinct.mapInArrow(_hashed(*shape, seed, False), f"bucket long, {ROW_KEY} long")
-    crowded = places.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    sketches = distinct.mapInArrow(_hashed(*shape, seed, False), f"bucket long, {ROW_KEY} long, sketch binary")
+    sizes = sketches.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    sizes.write.parquet(f"{path}/crowded")
+    crowded = spark.read.parquet(f"{path}/crowded")
+    if crowded.count() <= SMALL_TABLE:
+        crowded = F.broadcast(crowded)
+    # A bucket that large holds near copies, so all of its vectors go on.
+    others = sketches.join(crowded, "bucket", "left_anti").repartition("bucket").sortWithinPartitions("bucket")
+    going_on = others.mapInArrow(_with_partner(cosine), f"{ROW_KEY} long").union(sketches.join(crowded, "bucket", "left_semi").select(ROW_KEY))
+    distinct.join(going_on.distinct(), ROW_KEY, "left_semi").write.parquet(f"{path}/compared")
+
     kind = distinct.schema["vector"].dataType.simpleString()
-    hashed = distinct.mapInArrow(_hashed(*shape, seed, True), f"bucket long, {ROW_KEY} long, n long, width int, hashes binary, vector {kind}")
+    hashed = spark.read.parquet(f"{path}/compared").mapInArrow(
+        _hashed(*shape, seed, True), f"bucket long, {ROW_KEY} long, n long, width int, hashes binary, vector {kind}"
+    )
     placed = hashed.join(crowded, "bucket", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     placed = placed.withColumn("part", F.pmod(F.xxhash64(ROW_KEY), "parts").cast("int"))
     each = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
