@@ -25,12 +25,16 @@ def tokenizer_file(name: str) -> str:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once strings of 400 bytes that occur again are removed."""
-    found = suffixes.remove_repeated_strings(_table(spark, data_dir, "documents"), length=400)
+    """What is left of each document once strings of 400 bytes that occur again are removed, and how
+    many of its passages of 51 words occur again, however short the words."""
+    docs = _table(spark, data_dir, "documents")
+    found = suffixes.remove_repeated_strings(docs, length=400)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
-    return found.select(
+    digests = found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+    passages = suffixes.count_repeated_passages(docs, words=51)
+    return digests.join(passages, "doc_id", "left").withColumn("n_passages", F.coalesce("n_passages", F.lit(0)))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

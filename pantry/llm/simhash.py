@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import text_slices, whole_groups
 from pantry.llm.components import connected_components
-from pantry.llm.storage import ROW_KEY, with_row_keys
+from pantry.llm.storage import ROW_KEY, with_own_names, with_row_keys
 from pantry.session import new_run_dir
 
 SEED = 42
@@ -140,8 +140,9 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int, max_bits: int) -> Da
     """One row of ``docs`` for each group of near duplicates, that with the smallest doc_id. A
     repeated row counts as a duplicate, and a row without doc_id stays only if no other row of
     its group has one. All columns are kept."""
-    rows = with_row_keys(docs, new_run_dir(docs.sparkSession, "near-duplicates"))
+    named = with_own_names(docs)
+    rows = with_row_keys(named, new_run_dir(docs.sparkSession, "near-duplicates"))
     groups = simhash_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), shingle_words, max_bits)
     ids = rows.select(ROW_KEY, F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY).alias("rank"))
     first = ids.join(groups.withColumnRenamed("doc_id", ROW_KEY), ROW_KEY).groupBy("component_id").agg(F.min("rank").alias("rank"))
-    return rows.join(first.select(f"rank.{ROW_KEY}"), ROW_KEY, "left_semi").select(*docs.columns)
+    return rows.join(first.select(f"rank.{ROW_KEY}"), ROW_KEY, "left_semi").select(*named.columns).toDF(*docs.columns)

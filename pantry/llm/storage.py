@@ -1,4 +1,4 @@
-"""Single files in any storage that Spark reaches, and removal of intermediate tables."""
+"""Single files in any storage that Spark reaches, and removal of intermediate data."""
 
 from __future__ import annotations
 
@@ -32,9 +32,20 @@ def with_row_keys(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def with_own_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for all columns but doc_id and text that no working column can have."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"given_{k}" for k, c in enumerate(docs.columns)])
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Removes an intermediate table that this run wrote and no later step reads."""
     if not created_here(path):
         raise ValueError(f"{path} was not created by this run")
     system, target = _located(spark, path)
     system.delete(target, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Frees the disks of finished steps. Spark removes the shuffle files of a plan once garbage
+    collection finds it unused, which on a quiet driver can take longer than the whole job."""
+    spark.sparkContext._jvm.System.gc()

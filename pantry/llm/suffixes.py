@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import flat_bytes, text_slices
 from pantry.llm.rolling import RollingHash
-from pantry.llm.storage import ROW_KEY, discard, with_row_keys
+from pantry.llm.storage import ROW_KEY, discard, release_shuffles, with_own_names, with_row_keys
 from pantry.session import new_run_dir
 
 # Windows that may name the same anchor.
@@ -218,10 +218,8 @@ def _without_spans(length: int, whole_characters: bool):
     return cut
 
 
-def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool = False) -> DataFrame:
-    """(doc_id, first, last): all strings of ``length`` bytes that start at positions first to
-    last of a text (doc_id, text) occur again. With ``coded``, bytes are those of word codes.
-    Intermediate tables go below ``path``."""
+def _search(texts: DataFrame, length: int, reach: int, path: str, coded: bool) -> None:
+    """Saves the result of :func:`_repeats` as ``spans`` below ``path``, beside other tables."""
     spark = texts.sparkSession
     # Words are coded in the process that cuts them, so a task needs one Python process only.
     anchored, suffixes = _anchored(length, reach), _window_suffixes(length, CODE if coded else 1)
@@ -234,8 +232,7 @@ def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool =
     extents = spark.read.parquet(f"{path}/extents")
     discard(spark, f"{path}/anchors")
 
-    spans = F.collect_list(F.struct("first", "last")).alias("spans")
-    opened = extents.where("open").groupBy("doc_id").agg(spans)
+    opened = extents.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     # These rows outnumber all others, so they are cut twice, for splitters and sorting, not saved.
     singles = texts.join(opened, "doc_id").mapInArrow(suffixes, "head long, tail long, doc_id long, first int")
     buckets = singles.repartitionByRange("head", "tail", "doc_id", "first")
@@ -244,7 +241,20 @@ def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool =
     ends = windows.where("end").select("head", "tail", "doc_id", "first").distinct()
     across = ends.join(ends.groupBy("head", "tail").count().where("count > 1"), ["head", "tail"], "left_semi")
     single = windows.where("repeated").select("doc_id", "first").unionByName(across.select("doc_id", "first"))
-    return extents.where("repeated").select("doc_id", "first", "last").unionByName(single.withColumn("last", F.col("first")))
+    spans = extents.where("repeated").select("doc_id", "first", "last").unionByName(single.withColumn("last", F.col("first")))
+    spans.write.parquet(f"{path}/spans")
+
+
+def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool = False) -> DataFrame:
+    """(doc_id, first, last): all strings of ``length`` bytes that start at positions first to
+    last of a text (doc_id, text) occur again. With ``coded``, bytes are those of word codes.
+    Only this result stays below ``path``."""
+    spark = texts.sparkSession
+    _search(texts, length, reach, path, coded)
+    for name in ("extents", "repeats"):
+        discard(spark, f"{path}/{name}")
+    release_shuffles(spark)
+    return spark.read.parquet(f"{path}/spans")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int, whole_characters: bool = False) -> DataFrame:
@@ -256,17 +266,18 @@ def remove_repeated_strings(docs: DataFrame, length: int, whole_characters: bool
     document: doc_id, kept (binary), n_bytes (before) and removed, the maximal removed runs
     as byte positions. With ``whole_characters``, runs that begin or end inside a character
     leave it whole, so ``kept`` is valid UTF-8. A null or empty text gives an empty one; texts
-    shorter than ``length`` stay as they are; other columns are ignored.
+    shorter than ``length`` stay as they are; other columns are ignored. A repeated doc_id, or
+    none, makes no difference: every row is a document of its own.
 
     Strings are compared by fingerprints of 128 bits in all. ``length`` must exceed 256.
     """
     if length <= REACH:
         raise ValueError(f"length must exceed {REACH}")
     path = new_run_dir(docs.sparkSession, "repeated-strings")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = F.collect_list(F.struct("first", "last")).alias("spans")
-    found = _repeats(texts, length, REACH, path)
-    return texts.join(found.groupBy("doc_id").agg(spans), "doc_id", "left").mapInArrow(
+    rows = with_row_keys(docs.select(F.col("doc_id").cast("long"), "text"), f"{path}/rows")
+    found = _repeats(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), length, REACH, path)
+    spans = found.groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return rows.join(spans, ROW_KEY, "left").mapInArrow(
         _without_spans(length, whole_characters), "doc_id long, kept binary, n_bytes long, removed array<struct<start:int,end:int>>"
     )
 
@@ -326,11 +337,22 @@ def remove_repeated_passages(docs: DataFrame, length: int, words: int) -> DataFr
     if length <= REACH or words * CODE <= REACH // 2:
         raise ValueError(f"length must exceed {REACH} and words {REACH // 2 // CODE}")
     path = new_run_dir(docs.sparkSession, "repeated-passages")
-    rows = with_row_keys(docs, f"{path}/rows")
+    named = with_own_names(docs)
+    rows = with_row_keys(named, f"{path}/rows")
     texts = rows.select(F.col(ROW_KEY).alias("doc_id"), "text")
     strings = _repeats(texts, length, REACH, f"{path}/strings").withColumn("kind", F.lit("strings"))
     passages = _repeats(texts, words * CODE, REACH // 2, f"{path}/words", coded=True).withColumn("kind", F.lit("passages"))
     spans = [F.collect_list(F.when(F.col("kind") == kind, F.struct("first", "last"))).alias(kind) for kind in ("strings", "passages")]
     found = strings.unionByName(passages).groupBy(F.col("doc_id").alias(ROW_KEY)).agg(*spans)
-    marked = rows.join(found, ROW_KEY, "left").select(*docs.columns, "strings", "passages")
-    return marked.mapInArrow(_without_passages(length, words, docs.columns), docs.schema)
+    marked = rows.join(found, ROW_KEY, "left").select(*named.columns, "strings", "passages")
+    return marked.mapInArrow(_without_passages(length, words, named.columns), named.schema).toDF(*docs.columns)
+
+
+def count_repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, n_passages) for the documents that hold passages of ``words`` words which occur more
+    than once: how many words such a passage starts at. ``words`` must exceed 32."""
+    path = new_run_dir(docs.sparkSession, "repeated-passages")
+    found = _repeats(docs.select(F.col("doc_id").cast("long"), "text"), words * CODE, REACH // 2, path, coded=True)
+    # Strings of codes that begin inside a word stand for no passage.
+    starts = F.floor(F.col("last") / CODE) - F.ceil(F.col("first") / CODE) + 1
+    return found.groupBy("doc_id").agg(F.sum(starts).alias("n_passages")).where("n_passages > 0")

@@ -42,3 +42,13 @@ def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
     texts = [(5, a), (5, a), (2, b), (None, b), (None, c), (None, c), (5, d)]
     found = corpus_pipeline.drop_near_duplicates(spark, table(spark, texts), "").collect()
     assert sorted((str(r.doc_id), r.text) for r in found) == sorted([("5", a), ("2", b), ("None", c), ("5", d)])
+
+
+def test_given_columns_never_clash_with_working_ones(spark):
+    shared, own = prose(3, 90), [prose(k, 60) for k in range(40, 42)]
+    rows = [(k, f"{text} {shared}", "mine", "own", k, 0) for k, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string, strings string, passages long, n_chars long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.remove_repeated_passages):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert sorted((r.row_key, r.strings, r.passages) for r in found.collect()) == [("mine", "own", 0), ("mine", "own", 1)]
