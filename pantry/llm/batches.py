@@ -13,7 +13,8 @@ SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into runs of rows whose ``column`` holds about ``limit`` bytes."""
+    """Cuts batches into runs of rows whose ``column`` holds about ``limit`` bytes. Memory of
+    finished batches goes back to the system, since the process lives on for later steps."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // limit
@@ -21,6 +22,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -218,20 +218,18 @@ def _without_spans(length: int, whole_characters: bool):
     return cut
 
 
-def _search(texts: DataFrame, length: int, reach: int, path: str, coded: bool) -> None:
-    """Saves the result of :func:`_repeats` as ``spans`` below ``path``, beside other tables."""
-    spark = texts.sparkSession
-    # Words are coded in the process that cuts them, so a task needs one Python process only.
-    anchored, suffixes = _anchored(length, reach), _window_suffixes(length, CODE if coded else 1)
-    if coded:
-        anchored, suffixes = _on_codes(anchored), _on_codes(suffixes)
+def _compare_anchors(texts: DataFrame, anchored, path: str) -> None:
+    """Saves the extents that occur again or must be compared window by window."""
     # Range partitioning reads its input twice, once to sample splitters, so anchors are saved.
     texts.mapInArrow(anchored, "anchor long, extent long, doc_id long, first int, last int").write.parquet(f"{path}/anchors")
-    buckets = spark.read.parquet(f"{path}/anchors").repartitionByRange("anchor", "extent", "doc_id", "first")
+    buckets = texts.sparkSession.read.parquet(f"{path}/anchors").repartitionByRange("anchor", "extent", "doc_id", "first")
     buckets.mapInArrow(_compare_extents, "doc_id long, first int, last int, repeated boolean, open boolean").write.parquet(f"{path}/extents")
-    extents = spark.read.parquet(f"{path}/extents")
-    discard(spark, f"{path}/anchors")
 
+
+def _compare_open(texts: DataFrame, suffixes, path: str) -> None:
+    """Saves the windows of open extents that occur again, and with them all repeats there are."""
+    spark = texts.sparkSession
+    extents = spark.read.parquet(f"{path}/extents")
     opened = extents.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     # These rows outnumber all others, so they are cut twice, for splitters and sorting, not saved.
     singles = texts.join(opened, "doc_id").mapInArrow(suffixes, "head long, tail long, doc_id long, first int")
@@ -250,7 +248,14 @@ def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool =
     last of a text (doc_id, text) occur again. With ``coded``, bytes are those of word codes.
     Only this result stays below ``path``."""
     spark = texts.sparkSession
-    _search(texts, length, reach, path, coded)
+    # Words are coded in the process that cuts them, so a task needs one Python process only.
+    anchored, suffixes = _anchored(length, reach), _window_suffixes(length, CODE if coded else 1)
+    if coded:
+        anchored, suffixes = _on_codes(anchored), _on_codes(suffixes)
+    _compare_anchors(texts, anchored, path)
+    discard(spark, f"{path}/anchors")
+    release_shuffles(spark)
+    _compare_open(texts, suffixes, path)
     for name in ("extents", "repeats"):
         discard(spark, f"{path}/{name}")
     release_shuffles(spark)
