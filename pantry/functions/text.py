@@ -107,22 +107,24 @@ def keywords_text(words) -> Column:
     return blank_punctuation(or_placeholder(joined))
 
 
+# A JSON null with all text since the last one, and text up to the next quote that is not escaped.
+# Strings and escapes are passed over whole.
+JSON_NULL = r'(?s)\G((?:[^"n]++|n(?!ull)|"(?:[^"\\]++|\\.)*+")*+)null'
+TO_QUOTE = r'(?s)\G((?:[^"\\]++|\\.)*+)"'
+
+
 def record_text(c) -> Column:
     """A JSON calculation record as lower-case words.
 
-    The record is parsed, so escapes are decoded, and rendered back key by key in stored
-    order with each value's own JSON text. JSON nulls read 'none'; punctuation becomes
-    blanks; runs of blanks are squeezed. Sentinel cells give the placeholder.
+    JSON nulls read 'none', a string that says null stays. Escapes are decoded at every depth:
+    without its quotes, the whole record is read as one JSON string. Numbers stay as written;
+    punctuation becomes blanks; runs of blanks are squeezed. Sentinel cells give the placeholder,
+    and text with broken escapes keeps them.
     """
     c = col_(c)
-    entries = F.map_entries(F.from_json(c, "map<string,string>"))
-    rendered = F.array_join(
-        F.transform(entries, lambda e: F.concat_ws(" ", e["key"], F.coalesce(e["value"], F.lit("null")))),
-        " ",
-    )
-    text = F.coalesce(rendered, c)
-    text = F.regexp_replace(_replace(text, '\\"', '"'), r"\bnull\b", "none")
-    words = squeeze_blanks(blank_punctuation(F.lower(text)))
+    plain = F.regexp_replace(F.regexp_replace(c, JSON_NULL, "$1none"), TO_QUOTE, "$1 ")
+    decoded = F.from_json(F.concat(F.lit('["'), plain, F.lit('"]')), "array<string>", {"allowUnquotedControlChars": "true"})
+    words = squeeze_blanks(blank_punctuation(F.lower(F.coalesce(F.get(decoded, F.lit(0)), plain))))
     return F.when(is_missing(c), F.lit(PLACEHOLDER)).otherwise(words)
 
 

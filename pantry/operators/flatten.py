@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantry.schema import FLATTEN_SKIP
-from pantry.sources.records import parse_object, value_text
+from pantry.sources.records import as_written, parse_object, value_text
 
 
 class Number(str):
@@ -94,7 +94,7 @@ def flatten_long(df: DataFrame, obj_col: str, parents: Sequence[str], keep: Sequ
     obj = F.col(obj_col)
 
     def entry_of(parent: str):
-        return lambda e: F.struct(F.concat(F.lit(parent + "_"), e["key"]).alias("column"), e["value"].alias("value"))
+        return lambda e: F.struct(F.concat(F.lit(parent + "_"), e["key"]).alias("column"), as_written(e["value"]).alias("value"))
 
     parts = [F.transform(F.map_entries(child_object(obj, p)), entry_of(p)) for p in parents if p not in skip]
     entries = F.flatten(F.array(*[F.coalesce(x, F.array().cast("array<struct<column:string,value:string>>")) for x in parts]))
