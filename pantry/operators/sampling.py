@@ -1,16 +1,19 @@
 """Shuffles, exact stratified splits, thinning, class balancing and samples.
 
-Every random choice is a rank by a repeatable hash of (seed, step, row identity), so
-results are exact (quotas met to the row) and the same at any partition count.
+Every random choice goes by a repeatable hash of (seed, step, row identity), so results are
+exact (quotas met to the row) and the same at any partition count. Splits, thinning and
+balancing mark rows by cut-off keys and move none of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pantry.operators.cutoffs import with_part
 from pantry.operators.ranking import HASH, rank_in_groups, with_random_key
 from pantry.schema import ROW_ID, SPLIT_ORDER, SPLIT_QUOTAS
 
@@ -22,13 +25,6 @@ def shuffle_rows(df: DataFrame, seed: int = 42, position_col: str = "position",
     return rank_in_groups(df, [], seed, "shuffle", rank_col=position_col, size_col=None, id_cols=id_cols)
 
 
-def _per_stratum(stratum: Column, values: Mapping[str, int]) -> Column:
-    out = None
-    for key, v in values.items():
-        out = (F if out is None else out).when(stratum == F.lit(key), F.lit(int(v)))
-    return F.coalesce(out, F.lit(0)) if out is not None else F.lit(0)
-
-
 def stratified_split(
     df: DataFrame,
     stratum_col: str,
@@ -44,16 +40,14 @@ def stratified_split(
     floor(n * share_i / 1000) rows, filled in that order over a random ranking. The few
     rows left by the flooring are labelled 'unassigned'. Unknown strata are unassigned.
     """
-    ranked = rank_in_groups(df, [stratum_col], seed, "split", rank_col="_rank", size_col="_n", id_cols=id_cols)
-    stratum = F.col(stratum_col)
-    expr = None
-    cumulative = F.lit(0).cast("long")
-    for i, name in enumerate(order):
-        share = _per_stratum(stratum, {k: v[i] for k, v in quotas.items()})
-        cumulative = cumulative + F.floor(F.col("_n") * share / 1000).cast("long")
-        cond = F.col("_rank") <= cumulative
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return ranked.withColumn(split_col, expr.otherwise(F.lit(UNASSIGNED))).drop("_rank", "_n")
+
+    def limits(values: Mapping, n: int) -> list[int]:
+        shares = quotas.get(values[stratum_col], [0] * len(order))
+        return list(accumulate(n * share // 1000 for share in shares))
+
+    names = F.array(*map(F.lit, [*order, UNASSIGNED]))
+    dealt = with_part(df, [stratum_col], limits, "_part", seed, "split", id_cols)
+    return dealt.withColumn(split_col, F.get(names, F.col("_part"))).drop("_part")
 
 
 def thin_rows(
@@ -67,11 +61,12 @@ def thin_rows(
 ) -> DataFrame:
     """Within each listed split, drops exactly floor(drop_tenths/10 * n) of the n rows
     where ``target`` holds, chosen at random. Other rows are kept."""
-    flagged = df.withColumn("_target", F.col(split_col).isin(*splits) & F.coalesce(target, F.lit(False)))
-    ranked = rank_in_groups(flagged, [split_col, "_target"], seed, "thin", "_rank", "_n", id_cols=id_cols)
-    dropped = F.floor(F.col("_n") * drop_tenths / 10)
-    keep = ~F.col("_target") | (F.col("_rank") > dropped)
-    return ranked.filter(keep).drop("_target", "_rank", "_n")
+    flagged = df.withColumn("_target", F.coalesce(F.col(split_col).isin(*splits) & target, F.lit(False)))
+
+    def limits(values: Mapping, n: int) -> list[int]:
+        return [n * drop_tenths // 10 if values["_target"] else 0]
+
+    return with_part(flagged, [split_col, "_target"], limits, "_part", seed, "thin", id_cols).where("_part = 1").drop("_target", "_part")
 
 
 def class_counts_by(df: DataFrame, group_cols: Sequence[str], label_col: str) -> DataFrame:
@@ -90,11 +85,16 @@ def balance_classes(
     smallest class, chosen at random without replacement. NULL labels are dropped."""
     group_cols = list(group_cols)
     labelled = df.filter(F.col(label_col).isNotNull())
-    smallest = class_counts_by(labelled, group_cols, label_col).groupBy(*group_cols).agg(F.min("n").alias("_m"))
-    ranked = rank_in_groups(labelled, [*group_cols, label_col], seed, "balance", "_rank", None, id_cols=id_cols)
-    # One row per group: a bounded table.
-    kept = ranked.join(F.broadcast(smallest), on=group_cols, how="inner").filter(F.col("_rank") <= F.col("_m"))
-    return kept.drop("_rank", "_m")
+    # One row per group and label: a bounded table.
+    smallest: dict = {}
+    for row in class_counts_by(labelled, group_cols, label_col).collect():
+        group = tuple(row[c] for c in group_cols)
+        smallest[group] = min(row["n"], smallest.get(group, row["n"]))
+
+    def limits(values: Mapping, n: int) -> list[int]:
+        return [smallest[tuple(values[c] for c in group_cols)]]
+
+    return with_part(labelled, [*group_cols, label_col], limits, "_part", seed, "balance", id_cols).where("_part = 0").drop("_part")
 
 
 def sample_rows(df: DataFrame, k: int = 500, seed: int = 42, id_cols=ROW_ID) -> DataFrame:

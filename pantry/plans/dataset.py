@@ -1,10 +1,9 @@
 """Building the training dataset: shuffle, stratified split, audit, thinning, median
 imputation and class balancing, and the whole build from raw rows to balanced splits.
 
-Every random choice is a rank by a hash of (seed, step, row identity), computed with
-the bucketed rank of :mod:`pantry.operators.ranking`, so quotas are exact and results
-do not depend on partitioning. The row identity is the parquet file and row position
-of each input row, so exact repeated rows stay separate rows.
+Every random choice goes by a hash of (seed, step, row identity), so quotas are exact and
+results do not depend on partitioning. The row identity is a hash of a row's values and one
+of its place in the files, so exact repeated rows stay separate rows.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ from pantry.plans.cleaning import clean_product_rows, country_tables, encode_pro
 from pantry.plans.common import products, table
 from pantry.schema import FEATURES, KEPT_FIELDS, LABEL, PRODUCT_COLUMNS, ROW_ID
 from pantry.plans import sqlparts as q
-from pantry.session import materialize, new_run_dir
+from pantry.session import new_run_dir, save_rows
 from pantry.sources import dump
+from pantry.sources.tables import with_row_identity
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def _split_keys(spark: SparkSession, data_dir: str, extra=(), seed: int = SEED)
     these narrow rows instead of recomputing the split."""
     df = products(spark, data_dir, with_row_id=True).select(*ROW_ID, "code", "ecoscore_score", "ecoscore_tags", *extra)
     split = with_split(df, parse_number("ecoscore_score"), seed)
-    return materialize(split.select(*ROW_ID, "code", "stratum", "split", *[c for c in ("ecoscore_score", "ecoscore_tags", *extra)]))
+    return save_rows(split.select(*ROW_ID, "code", "stratum", "split", "ecoscore_score", "ecoscore_tags", *extra), "split-keys")
 
 
 def shuffle_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def _encoded_split(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases, dim = country_tables(spark, data_dir)
     encoded = encode_products(products(spark, data_dir, with_row_id=True), aliases, dim, keep=ROW_ID)
     numeric = encoded.select(*ROW_ID, "code", LABEL, "ecoscore_score", *FEATURES)
-    return materialize(with_split(numeric, F.col("ecoscore_score")))
+    return save_rows(with_split(numeric, F.col("ecoscore_score")), "encoded-split")
 
 
 def fit_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +143,14 @@ def class_counts_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare(clean: DataFrame, seed: int = SEED, medians_path: str | None = None) -> DataFrame:
     """Split clean rows and make them ready for training.
 
-    The split rows are materialized first, since the medians, the thinning ranks and
-    the output all read them. Medians are fitted on train before thinning. Train and
+    The clean rows are saved first, since the split keys, the medians, the thinning keys and
+    the output all read them, each its own columns. Medians are fitted on train before thinning. Train and
     test rows get clamped scores, nine in ten unscored rows dropped, imputed features
     and grades back-filled from the score; valid rows are only imputed. Unassigned rows
     are dropped. The fitted medians are saved to ``medians_path``, if given.
     """
-    split = materialize(with_split(clean, F.col("ecoscore_score"), seed).filter(F.col("split") != UNASSIGNED))
+    clean = save_rows(clean, "clean-products")
+    split = with_split(clean, F.col("ecoscore_score"), seed).filter(F.col("split") != UNASSIGNED)
     medians = fit(split.filter(F.col("split") == "train"), FEATURES)
     if medians_path:
         medians.write.parquet(medians_path)
@@ -171,10 +172,10 @@ def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw product rows of the typed table and of the good raw dump lines, by column
-    name, each with its row identity."""
+    name, each with its row identity. Lines are parsed once, into a typed table."""
     typed = products(spark, data_dir, with_row_id=True).select(*ROW_ID, *PRODUCT_COLUMNS)
-    lines = dump.with_parsed(table(spark, data_dir, "dump_lines", with_row_id=True))
-    parsed = dump.typed_products(lines, keep=ROW_ID).select(*ROW_ID, *KEPT_FIELDS, "last_modified_t", "lang")
+    ingested = dump.ingest_dump(table(spark, data_dir, "dump_lines"), new_run_dir(spark, "ingested-lines"))
+    parsed = with_row_identity(spark.read.parquet(ingested.products_path)).select(*ROW_ID, *KEPT_FIELDS, "last_modified_t", "lang")
     return typed.unionByName(parsed)
 
 

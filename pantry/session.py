@@ -76,3 +76,11 @@ def materialize(df, job: str = "materialized"):
     code; the checkpoint folder is managed by Spark."""
     storage_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_rows(df, job: str):
+    """Computes ``df`` once, as Parquet in a new folder below the shared storage root, and returns
+    it read back, so that later steps read only the columns they need."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
