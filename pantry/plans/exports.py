@@ -6,12 +6,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pantry.plans.common import products
-from pantry.schema import PRODUCT_SCHEMA, ROW_ID
+from pantry.schema import PRODUCT_SCHEMA
 from pantry.session import new_run_dir
-from pantry.sources.documents import shard_documents, write_documents
+from pantry.sources.documents import read_documents, shard_documents, write_documents
 from pantry.sources.jsonl import read_jsonl, write_jsonl
 
 log = logging.getLogger(__name__)
@@ -29,15 +28,12 @@ def export_products_jsonl(spark: SparkSession, data_dir: str, mode: str = "error
 
 
 def export_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products as JSON array documents of at most 10,000 records, one file per shard."""
-    df = products(spark, data_dir, with_row_id=True)
-    docs = shard_documents(df, SHARD_SIZE, id_cols=ROW_ID)
+    """Products as JSON array documents of at most 10,000 records, one file per shard, listed
+    in a manifest."""
     out = new_run_dir(spark, "export_product_documents")
-    write_documents(docs, out)
+    manifest = write_documents(shard_documents(products(spark, data_dir), SHARD_SIZE), out)
     log.info("product documents written to %s", out)
-    return spark.read.text(out).select(
-        F.col("shard").cast("long").alias("shard"), F.col("value").alias("document")
-    ).select("shard", F.json_array_length("document").cast("long").alias("n_records"), "document")
+    return read_documents(manifest, out)
 
 
 EXPORT_PRODUCTS_JSONL_SQL = "SELECT " + ", ".join(EXPORT_COLUMNS) + " FROM products"

@@ -2,36 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantry.operators.ranking import rank_in_groups
-from pantry.schema import ROW_ID
 from pantry.sources.jsonl import record_json
 
 
-def shard_documents(df: DataFrame, shard_size: int = 10_000, seed: int = 42, id_cols=ROW_ID, cols=None) -> DataFrame:
-    """(shard, n_records, document): each shard one JSON array of at most ``shard_size``
-    records with NULLs kept. Rows get exact positions (no global window), so every shard
-    is full but the last and no group exceeds the bound."""
-    cols = [c for c in (cols or df.columns) if c not in id_cols]
-    ranked = rank_in_groups(df, [], seed, "shard", "_pos", None, id_cols=id_cols)
-    keyed = ranked.select(
-        ((F.col("_pos") - 1) / F.lit(shard_size)).cast("long").alias("shard"),
-        F.col("_pos"),
-        record_json(ranked, cols).alias("_json"),
-    )
-    grouped = keyed.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.array_sort(F.collect_list(F.struct("_pos", "_json"))).alias("_recs"),
-    )
-    return grouped.select(
-        "shard",
-        "n_records",
-        F.concat(F.lit("["), F.array_join(F.transform("_recs", lambda r: r["_json"]), ","), F.lit("]")).alias("document"),
+def shard_documents(df: DataFrame, shard_size: int = 10_000, cols=None) -> DataFrame:
+    """(document): JSON arrays of at most ``shard_size`` records with NULLs kept. Shards are
+    formed where the rows lie, so nothing is ranked or moved, and a task holds one shard at a
+    time; the last one of each partition may be shorter."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[str] = []
+
+        def document() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"document": [f"[{','.join(held)}]"]})
+
+        for batch in batches:
+            for record in batch[0].to_pylist():
+                held.append(record)
+                if len(held) == shard_size:
+                    yield document()
+                    held = []
+        if held:
+            yield document()
+
+    return df.select(record_json(df, cols).alias("record")).mapInArrow(join, "document string")
+
+
+def write_documents(docs: DataFrame, path: str) -> DataFrame:
+    """Writes each document to a file of its own in ``<path>/documents``, and beside them a
+    manifest (shard, file, n_records), which is returned."""
+    spark = docs.sparkSession
+    docs.write.mode("errorifexists").option("maxRecordsPerFile", 1).text(f"{path}/documents")
+    files = spark.read.text(f"{path}/documents").select(
+        F.col("_metadata.file_name").alias("file"), F.json_array_length("value").cast("long").alias("n_records")
     )
+    # One narrow row per file, so numbering them in one place stays cheap.
+    files.select(F.row_number().over(Window.orderBy("file")).cast("long").alias("shard"), "file", "n_records").write.parquet(f"{path}/manifest")
+    return spark.read.parquet(f"{path}/manifest")
 
 
-def write_documents(docs: DataFrame, path: str) -> None:
-    """One file per shard, under ``shard=<id>/``."""
-    docs.repartition("shard").select("shard", "document").write.mode("errorifexists").partitionBy("shard").text(path)
+def read_documents(manifest: DataFrame, path: str) -> DataFrame:
+    """(shard, n_records, document) of all files that a manifest lists."""
+    texts = manifest.sparkSession.read.text(f"{path}/documents").select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("document"))
+    return texts.join(manifest, "file").select("shard", "n_records", "document")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pantry.operators.impute import fit_medians as fit
 from pantry.operators.sampling import balance_classes, stratified_split, thin_rows
 from pantry.plans import dataset, exports, lookups, predictions
-from pantry.schema import FEATURES, PRODUCT_COLUMNS, ROW_ID
-from pantry.sources.documents import shard_documents
+from pantry.schema import FEATURES, PRODUCT_COLUMNS
+from pantry.sources.documents import read_documents, shard_documents, write_documents
+from pantry.sources.jsonl import record_json
 
 QUOTAS = {"scored": (1, 150, 849), "unscored": (0, 200, 800)}
 
@@ -156,13 +157,20 @@ def test_jsonl_round_trip(spark, any_dir):
     assert back == Counter(tuple(json.dumps(x, default=str) for x in r) for r in src.collect())
 
 
-def test_documents_hold_every_row_once(spark, odd_dir):
-    df = spark.read.parquet(f"{odd_dir}/products.parquet")
-    df = df.select(F.xxhash64(F.col("_metadata.file_path")).alias(ROW_ID[0]), F.col("_metadata.row_index").alias(ROW_ID[1]), *PRODUCT_COLUMNS)
-    docs = shard_documents(df, shard_size=100).collect()
-    assert all(d["n_records"] <= 100 for d in docs)
-    codes = Counter(rec["code"] for d in docs for rec in json.loads(d["document"]))
-    assert codes == Counter(r["code"] for r in df.select("code").collect())
+def test_documents_hold_every_row_once(spark, odd_dir, tmp_path):
+    df = spark.read.parquet(f"{odd_dir}/products.parquet").select(*PRODUCT_COLUMNS).repartition(3)
+    manifest = write_documents(shard_documents(df, shard_size=100), str(tmp_path / "out"))
+    docs = read_documents(manifest, str(tmp_path / "out")).collect()
+    assert sorted(d["shard"] for d in docs) == list(range(1, len(docs) + 1))
+    assert all(d["n_records"] == len(json.loads(d["document"])) <= 100 for d in docs)
+    records = Counter(json.dumps(rec) for d in docs for rec in json.loads(d["document"]))
+    assert records == Counter(json.dumps(json.loads(r[0])) for r in df.select(record_json(df)).collect())
+    assert len(list((tmp_path / "out" / "documents").glob("*.txt"))) == len(docs)
+
+
+def test_exported_products_are_complete(spark, any_dir):
+    docs = exports.export_product_documents(spark, any_dir)
+    assert docs.agg(F.sum("n_records")).first()[0] == spark.read.parquet(f"{any_dir}/products.parquet").count()
 
 
 def test_approx_quantiles_rank_error(spark, sf_dir):
