@@ -13,6 +13,8 @@ from pantry.operators import evaluate
 from pantry.operators.sampling import preview_rows, sample_rows
 from pantry.plans import sqlparts as q
 from pantry.plans.common import table
+from pantry.session import new_run_dir
+from pantry.sources.delimited import import_lines
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +28,25 @@ def _predictions(spark: SparkSession, data_dir: str, with_row_id: bool = False)
     return table(spark, data_dir, "score_predictions", with_row_id)
 
 
+PREDICTION_FIELDS = {
+    "code": "string",
+    "last_modified_t": "timestamp",
+    "product_name": "string",
+    "stores": "string",
+    "nova_group": "string",
+    "ecoscore_score": "double",
+    "predictions": "double",
+}
+
+
+def import_prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of a comma-separated prediction file, each made for one version of a product;
+    the bad lines are written apart."""
+    rows, bad = import_lines(table(spark, data_dir, "prediction_lines"), PREDICTION_FIELDS, "code", new_run_dir(spark, "prediction-file"))
+    log.info("prediction file: %d bad lines", bad.count())
+    return rows
+
+
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of predicted against true scores over usable rows."""
     return evaluate.mean_squared_error(_predictions(spark, data_dir), TRUTH, PRED)

@@ -22,6 +22,30 @@ def read_json_documents(spark: SparkSession, folder: str, schema: str | T.Struct
     return spark.read.schema(schema).option("multiLine", True).option("pathGlobFilter", "*.json").json(folder)
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, body): every .json file of a folder with its whole text. Spark's scans pass over
+    empty files, so these are added from the list of names that the scan itself is planned with."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    names = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in files.inputFiles()], "file_name string")
+    texts = files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("content").cast("string").alias("body"))
+    return names.join(texts, "file_name", "left").fillna("", ["body"])
+
+
+def describe_responses(bodies: DataFrame) -> DataFrame:
+    """Per saved body whether it is one JSON object, its envelope, and the number of distinct fields
+    in its product object. What a body lacks, and all of a damaged one, is NULL."""
+    parsed = with_envelope(bodies)
+    env, kept = F.col(ENVELOPE), [c for c in bodies.columns if c != "body"]
+    return parsed.select(
+        *kept,
+        env.isNotNull().alias("is_valid"),
+        value_text(env, "code").alias("code"),
+        value_text(env, "status").try_cast("int").alias("status"),
+        value_text(env, "status_verbose").alias("status_verbose"),
+        F.when(F.col(PRODUCT).isNotNull(), F.size(F.array_distinct(F.map_keys(PRODUCT)))).alias("n_product_fields"),
+    )
+
+
 def with_envelope(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Adds the parsed envelope (NULL for an empty or cut body) and its product object
     (NULL when there is none)."""
