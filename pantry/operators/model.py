@@ -1,7 +1,8 @@
 """Features, regression models, model selection and scoring with Spark MLlib.
 
 Text becomes a fixed-width vector by hashing its first tokens (no vocabulary to
-collect, so nothing grows on the driver); numeric features are assembled unscaled.
+collect, so nothing grows on the driver) and weighing the counts by how few rows have
+them; numeric features are assembled unscaled.
 Models are MLlib pipelines, trained data-parallel, saved and reloaded as a whole.
 """
 
@@ -12,9 +13,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
@@ -35,21 +35,44 @@ def tokens(text, max_tokens: int = MAX_TOKENS) -> Column:
     return F.slice(F.regexp_extract_all(F.lower(col_(text)), F.lit(TOKEN_PATTERN), 0), 1, max_tokens)
 
 
+def word_weights(texts: DataFrame, text: str = "text", max_words: int = MAX_TOKENS) -> DataFrame:
+    """(word, n_rows, weight) for every word among the first ``max_words`` of a text, in lower case:
+    how many rows have it, and ln((N + 1) / (n_rows + 1)) over all N rows. Combining marks belong
+    to a word. Words stay in Spark, however many there are."""
+    found = F.regexp_extract_all(F.lower(col_(text)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    words = texts.select(F.explode(F.array_distinct(F.slice(found, 1, max_words))).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("weight", F.log((F.lit(texts.count()) + 1.0) / (F.col("n_rows") + 1.0)))
+
+
 def text_hasher(tokens_col: str, out: str, num_features: int = TEXT_FEATURES) -> HashingTF:
     """Term counts hashed into ``num_features`` buckets."""
     return HashingTF(inputCol=tokens_col, outputCol=out, numFeatures=num_features)
 
 
-def regression_pipeline(numeric: Sequence[str], tokens_col: str, label: str, num_features: int = TEXT_FEATURES) -> tuple[Pipeline, LinearRegression]:
-    """Hashed text plus unscaled numeric features into a squared-error linear model."""
-    tf = text_hasher(tokens_col, "_text_vec", num_features)
+def text_stages(tokens_col: str, out: str, num_features: int = TEXT_FEATURES) -> list:
+    """Hashed term counts, weighed by rarity: a term that n of N rows have counts ln((N + 1) / (n + 1)).
+    The weights are fitted in one pass and saved with the model."""
+    return [text_hasher(tokens_col, f"{out}_counts", num_features), IDF(inputCol=f"{out}_counts", outputCol=out)]
+
+
+def _pipeline(estimator, numeric: Sequence[str], tokens_col: str, num_features: int) -> Pipeline:
     assembler = VectorAssembler(inputCols=[*numeric, "_text_vec"], outputCol="_features", handleInvalid="keep")
-    # Up to 4,096 features the normal equations are aggregated in one pass over the rows
-    # and solved on the driver (a features-squared matrix, independent of the row count);
-    # wider inputs fall back to iterative L-BFGS passes.
-    solver = "normal" if len(numeric) + num_features <= 4096 else "l-bfgs"
-    lr = LinearRegression(featuresCol="_features", labelCol=label, predictionCol="prediction", loss="squaredError", solver=solver)
-    return Pipeline(stages=[tf, assembler, lr]), lr
+    return Pipeline(stages=[*text_stages(tokens_col, "_text_vec", num_features), assembler, estimator])
+
+
+def regression_pipeline(numeric: Sequence[str], tokens_col: str, label: str, num_features: int = TEXT_FEATURES) -> tuple[Pipeline, LinearRegression]:
+    """Weighed text plus unscaled numeric features into a squared-error linear model. The normal
+    equations are aggregated in one pass over the rows and solved on the driver, a matrix of
+    features squared, whatever the number of rows; MLlib allows 4,096 features for that."""
+    lr = LinearRegression(featuresCol="_features", labelCol=label, predictionCol="prediction", loss="squaredError", solver="normal")
+    return _pipeline(lr, numeric, tokens_col, num_features), lr
+
+
+def tree_pipeline(numeric: Sequence[str], tokens_col: str, label: str, num_features: int = TEXT_FEATURES) -> tuple[Pipeline, GBTRegressor]:
+    """The same features into boosted regression trees, which can combine them."""
+    trees = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction", maxIter=20, stepSize=0.2, seed=1)
+    return _pipeline(trees, numeric, tokens_col, num_features), trees
 
 
 @dataclass
@@ -60,24 +83,6 @@ class Selection:
     best_loss: float | None
 
 
-# Candidates whose loss on held-out training rows is at most this many times the lowest.
-CLOSE_LOSS = 1.25
-
-
-def shortlist(estimator: LinearRegression, grid: list, train: DataFrame, label: str, prediction: str = "prediction") -> list:
-    """The parameter maps that do well within ``train``: fitted on four fifths of its rows and
-    measured on the rest, their loss is close to the lowest. A validation split of a few rows
-    cannot tell a useless model from a good one, but may decide among good ones. Equal rows stay
-    on one side. With all rows on one side the whole grid is kept."""
-    folded = train.withColumn("_held", F.pmod(F.xxhash64(estimator.getFeaturesCol()), F.lit(5)) == 0)
-    fitted, held = folded.filter(~F.col("_held")), folded.filter("_held")
-    if fitted.isEmpty() or held.isEmpty():
-        return grid
-    losses = [mean_squared_error(estimator.fit(fitted, params).transform(held), label, prediction).first()["mse"] for params in grid]
-    log.info("losses on held-out training rows: %s", losses)
-    return [params for params, loss in zip(grid, losses) if loss <= CLOSE_LOSS * min(losses)]
-
-
 def select_best(
     pipeline: Pipeline,
     grid: list,
@@ -86,8 +91,8 @@ def select_best(
     label: str,
     prediction: str = "prediction",
 ) -> Selection:
-    """Fits one model per parameter map of the :func:`shortlist` on ``train`` and keeps the
-    one with the lowest mean squared error on ``valid``; the earliest wins a tie.
+    """Fits one model per parameter map on ``train`` and keeps the one with the lowest mean
+    squared error on ``valid``; the earliest wins a tie, or if ``valid`` has no rows.
 
     The feature stages (all but the last, which is the estimator) are applied once and
     their output persisted; only the estimator is fitted per candidate. The selected
@@ -100,7 +105,7 @@ def select_best(
     valid_x = features.transform(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, best, best_loss, best_model, first_model = [], -1, None, None, None
-        for i, params in enumerate(shortlist(estimator, grid, train_x, label, prediction)):
+        for i, params in enumerate(grid):
             model = estimator.fit(train_x, params)
             first_model = first_model or model
             loss = mean_squared_error(model.transform(valid_x), label, prediction).first()["mse"]
@@ -124,9 +129,15 @@ def select_best(
 
 
 def default_grid(lr: LinearRegression) -> list:
-    """Penalties from strong to weak, lasso before ridge, so that a tie (or a small,
-    noisy validation split) keeps the simpler model."""
-    return ParamGridBuilder().addGrid(lr.regParam, [1.0, 0.1, 0.01]).addGrid(lr.elasticNetParam, [1.0, 0.0]).build()
+    """Penalties from strong to weak, lasso before ridge, so that a tie keeps the simpler model. A
+    lasso of 1.0 is left out: it drops every feature of a grade from 0 to 4 and predicts the mean,
+    which a validation split of a few rows cannot tell from a good model."""
+    return [{lr.regParam: penalty, lr.elasticNetParam: lasso} for penalty in (1.0, 0.1, 0.01) for lasso in (1.0, 0.0) if (penalty, lasso) != (1.0, 1.0)]
+
+
+def tree_grid(trees: GBTRegressor) -> list:
+    """Shallow trees before deep ones."""
+    return [{trees.maxDepth: depth} for depth in (3, 5)]
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:

@@ -9,21 +9,28 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantry.functions.grades import backfill_grade, code_letter
 from pantry.functions.numeric import clamp
 from pantry.operators.impute import impute_medians
+from pantry.operators.evaluate import mean_squared_error
 from pantry.operators.model import (
-    regression_pipeline,
+    TEXT_FEATURES,
+    Selection,
     default_grid,
+    regression_pipeline,
     same_predictions,
     save_and_reload,
     select_best,
+    text_stages,
     tokens,
+    tree_grid,
+    tree_pipeline,
+    word_weights,
 )
-from pantry.operators.model import TEXT_FEATURES, text_hasher
 from pantry.plans.cleaning import clean_product_rows, country_tables, filter_products, text_columns
 from pantry.plans.common import products, table
 from pantry.plans.dataset import build_dataset
@@ -47,15 +54,23 @@ def _balanced(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return build_dataset(raw, aliases, dim, out)
 
 
-def _fit(spark: SparkSession, data_dir: str, job: str, text_cols=MODEL_TEXT):
+def _training_data(spark: SparkSession, data_dir: str, job: str, text_cols=MODEL_TEXT) -> tuple[str, DataFrame]:
+    """A new folder for the job, and the balanced splits with their tokens and labels."""
     out = new_run_dir(spark, job)
-    data = with_tokens(_balanced(spark, data_dir, f"{out}/data"), text_cols).withColumn("_label", F.col(LABEL).cast("double"))
-    pipeline, lr = regression_pipeline(FEATURES, "_tokens", "_label")
-    selection = select_best(
-        pipeline, default_grid(lr), data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid"), "_label"
-    )
+    data = with_tokens(_balanced(spark, data_dir, f"{out}/data"), text_cols)
+    return out, data.withColumn("_label", F.col(LABEL).cast("double"))
+
+
+def _select(data: DataFrame, pipeline, grid: list) -> Selection:
+    selection = select_best(pipeline, grid, data.filter(F.col("split") == "train"), data.filter(F.col("split") == "valid"), "_label")
     log.info("selected candidate %d with validation loss %s", selection.best_index, selection.best_loss)
-    return out, data, selection
+    return selection
+
+
+def _fit(spark: SparkSession, data_dir: str, job: str, text_cols=MODEL_TEXT):
+    out, data = _training_data(spark, data_dir, job, text_cols)
+    pipeline, lr = regression_pipeline(FEATURES, "_tokens", "_label")
+    return out, data, _select(data, pipeline, default_grid(lr))
 
 
 def _score(model, data: DataFrame) -> DataFrame:
@@ -126,6 +141,39 @@ def grade_errors(scored: DataFrame, mean: float) -> DataFrame:
     return counted.select("split", "n_rows", "n_miss", share.alias("pct_miss"), "mse", "baseline_mse")
 
 
+def compare_grade_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best linear model and the best boosted trees, with their errors on valid and test, and
+    which of the two is kept: the one with the lower error on valid, else the linear one. The kept
+    model is saved, and the reloaded one must predict the same."""
+    out, data = _training_data(spark, data_dir, "compare_grade_learners")
+    test = data.filter(F.col("split") == "test")
+    mean = data.filter(F.col("split") == "train").agg(F.avg("_label")).first()[0]
+    baseline = test.agg(F.avg(F.pow(F.lit(mean) - F.col("_label"), 2))).first()[0]
+    linear, lr = regression_pipeline(FEATURES, "_tokens", "_label")
+    trees, booster = tree_pipeline(FEATURES, "_tokens", "_label")
+    found = {"linear": _select(data, linear, default_grid(lr)), "trees": _select(data, trees, tree_grid(booster))}
+    losses = {name: s.best_loss for name, s in found.items()}
+    kept = "trees" if losses["trees"] is not None and losses["trees"] < losses["linear"] else "linear"
+    reloaded = save_and_reload(found[kept].model, f"{out}/model")
+    if not same_predictions(found[kept].model, reloaded, data.filter(F.col("split").isin("test", "valid"))):
+        raise RuntimeError("reloaded model predicts differently from the fitted one")
+    errors = {name: mean_squared_error(s.model.transform(test), "_label", "prediction").first()["mse"] for name, s in found.items()}
+    rows = [(name, losses[name], errors[name], baseline, name == kept) for name in found]
+    return spark.createDataFrame(rows, "learner string, valid_mse double, test_mse double, baseline_mse double, kept boolean")
+
+
+def weigh_model_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products have each word of the model texts, and its weight by rarity. The weights
+    are saved together with the fitted text features that use them."""
+    texts = text_columns()
+    rows = products(spark, data_dir).select(F.concat_ws(" ", *[texts[c] for c in MODEL_TEXT]).alias("text"))
+    out = new_run_dir(spark, "weigh_model_words")
+    word_weights(rows).write.parquet(f"{out}/weights")
+    features = Pipeline(stages=text_stages("_tokens", "features")).fit(rows.select(tokens("text").alias("_tokens")))
+    save_and_reload(features, f"{out}/features")
+    return spark.read.parquet(f"{out}/weights").select("word", F.col("n_rows").alias("n_products"), "weight")
+
+
 def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades every usable product that has neither a grade nor a score, with the saved and
     reloaded model: the model's number and the letter nearest to it."""
@@ -141,10 +189,10 @@ def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featurize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean product's model text as a fixed-width hashed vector of its first 128
-    lower-cased tokens. Only the row filters and text cleaners of the cleaning step are
+    lower-cased tokens, weighed by rarity. Only the row filters and text cleaners of the cleaning step are
     needed, so the country encoding is left out of this plan."""
     texts = text_columns()
     clean = filter_products(products(spark, data_dir)).select("code", *[texts[c].alias(c) for c in TEXT_COLUMNS])
     tokenized = with_tokens(clean, TEXT_COLUMNS)
-    hashed = text_hasher("_tokens", "features").transform(tokenized)
+    hashed = Pipeline(stages=text_stages("_tokens", "features")).fit(tokenized).transform(tokenized)
     return hashed.select("code", F.size("_tokens").alias("n_tokens"), "features")

@@ -3,8 +3,10 @@ reloaded model predicts the same."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from pantry.operators.model import save_and_reload, text_stages, word_weights
 from pantry.plans import model
 
 
@@ -82,3 +84,40 @@ def test_missing_grades_are_all_predicted(spark, sf_dir):
     found = model.predict_missing_grades(spark, sf_dir)
     assert not found.isEmpty()
     assert found.where(f"{model.PREDICTION} is null or predicted_grade not in ('a', 'b', 'c', 'd', 'e')").isEmpty()
+
+
+def test_words_weigh_by_their_rarity(spark):
+    import math
+
+    texts = [("Pâté pate PATE",), ("pate 12",), ("e\u0301t\u00e9 x_y",), ("",), (None,)]
+    found = {r.word: (r.n_rows, r.weight) for r in word_weights(spark.createDataFrame(texts, "text string")).collect()}
+    assert {w: n for w, (n, _) in found.items()} == {"pâté": 1, "pate": 2, "12": 1, "e\u0301té": 1, "x": 1, "y": 1}
+    assert math.isclose(found["pate"][1], math.log(6 / 3)) and math.isclose(found["12"][1], math.log(6 / 2))
+
+
+def test_only_the_first_words_count(spark):
+    found = word_weights(spark.createDataFrame([(" ".join(f"w{k // 2}" for k in range(300)),)], "text string"))
+    assert {r.word for r in found.collect()} == {f"w{k}" for k in range(64)}
+
+
+def test_fitted_text_weights_survive_saving(spark, tmp_path):
+    import math
+
+    rows = spark.createDataFrame([(["a", "b"],), (["a", "a"],), (["a"],)], "_tokens array<string>")
+    fitted = save_and_reload(Pipeline(stages=text_stages("_tokens", "v")).fit(rows), str(tmp_path / "features"))
+    (row,) = fitted.transform(rows.limit(1)).select("v").collect()
+    # Every row has a, so it weighs nothing; one of three has b.
+    assert sorted(row.v.toArray())[-2:] == [0.0, math.log(4 / 2)]
+
+
+def test_model_words_cover_all_products(spark, odd_dir):
+    found = model.weigh_model_words(spark, odd_dir)
+    assert found.columns == ["word", "n_products", "weight"]
+    assert found.where("word = 'empty'").first().n_products > 0 and found.where("weight < 0").isEmpty()
+
+
+def test_learners_compete_on_the_validation_split(spark, sf_dir):
+    linear, trees = model.compare_grade_learners(spark, sf_dir).orderBy("learner").collect()
+    assert (linear.learner, trees.learner) == ("linear", "trees")
+    assert linear.kept != trees.kept and trees.kept == (trees.valid_mse is not None and trees.valid_mse < linear.valid_mse)
+    assert all(r.test_mse <= 0.8 * r.baseline_mse for r in (linear, trees))
