@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import text_slices, whole_groups
 from pantry.llm.components import connected_components
-from pantry.llm.storage import ROW_KEY, with_own_names, with_row_keys
+from pantry.llm.storage import ROW_KEY, with_own_names, with_row_keys, write_and_tidy
 from pantry.session import new_run_dir
 
 SEED = 42
@@ -122,9 +122,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "simhash")
-    with_fingerprint(docs, shingle_words).write.parquet(path)
-    prints = spark.read.parquet(path)
-    roots = connected_components(near_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    with_fingerprint(docs, shingle_words).write.parquet(f"{path}/prints")
+    prints = spark.read.parquet(f"{path}/prints")
+    links = write_and_tidy(near_fingerprints(prints, max_bits), f"{path}/links")
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     groups = (
         prints.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("first"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pantry.session import created_here
 
 ROW_KEY = "row_key"
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _located(spark: SparkSession, path: str):
@@ -45,7 +46,14 @@ def discard(spark: SparkSession, path: str) -> None:
     system.delete(target, True)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Frees the disks of finished steps. Spark removes the shuffle files of a plan once garbage
-    collection finds it unused, which on a quiet driver can take longer than the whole job."""
-    spark.sparkContext._jvm.System.gc()
+def write_and_tidy(rows: DataFrame, path: str) -> DataFrame:
+    """Saves ``rows`` and returns them read back. Spark removes the shuffle files of the plan as soon
+    as it is written, where it would otherwise keep them until a garbage collection on its driver."""
+    conf = rows.sparkSession.conf
+    before = conf.get(TIDY, "false")
+    conf.set(TIDY, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(TIDY, before)
+    return rows.sparkSession.read.parquet(path)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import flat_bytes, text_slices
 from pantry.llm.rolling import RollingHash
-from pantry.llm.storage import ROW_KEY, discard, release_shuffles, with_own_names, with_row_keys
+from pantry.llm.storage import ROW_KEY, discard, with_own_names, with_row_keys, write_and_tidy
 from pantry.session import new_run_dir
 
 # Windows that may name the same anchor.
@@ -223,7 +223,7 @@ def _compare_anchors(texts: DataFrame, anchored, path: str) -> None:
     # Range partitioning reads its input twice, once to sample splitters, so anchors are saved.
     texts.mapInArrow(anchored, "anchor long, extent long, doc_id long, first int, last int").write.parquet(f"{path}/anchors")
     buckets = texts.sparkSession.read.parquet(f"{path}/anchors").repartitionByRange("anchor", "extent", "doc_id", "first")
-    buckets.mapInArrow(_compare_extents, "doc_id long, first int, last int, repeated boolean, open boolean").write.parquet(f"{path}/extents")
+    write_and_tidy(buckets.mapInArrow(_compare_extents, "doc_id long, first int, last int, repeated boolean, open boolean"), f"{path}/extents")
 
 
 def _compare_open(texts: DataFrame, suffixes, path: str) -> None:
@@ -234,13 +234,13 @@ def _compare_open(texts: DataFrame, suffixes, path: str) -> None:
     # These rows outnumber all others, so they are cut twice, for splitters and sorting, not saved.
     singles = texts.join(opened, "doc_id").mapInArrow(suffixes, "head long, tail long, doc_id long, first int")
     buckets = singles.repartitionByRange("head", "tail", "doc_id", "first")
-    buckets.mapInArrow(_compare_windows, "head long, tail long, doc_id long, first int, repeated boolean, end boolean").write.parquet(f"{path}/repeats")
-    windows = spark.read.parquet(f"{path}/repeats")
+    compared = buckets.mapInArrow(_compare_windows, "head long, tail long, doc_id long, first int, repeated boolean, end boolean")
+    windows = write_and_tidy(compared, f"{path}/repeats")
     ends = windows.where("end").select("head", "tail", "doc_id", "first").distinct()
     across = ends.join(ends.groupBy("head", "tail").count().where("count > 1"), ["head", "tail"], "left_semi")
     single = windows.where("repeated").select("doc_id", "first").unionByName(across.select("doc_id", "first"))
     spans = extents.where("repeated").select("doc_id", "first", "last").unionByName(single.withColumn("last", F.col("first")))
-    spans.write.parquet(f"{path}/spans")
+    write_and_tidy(spans, f"{path}/spans")
 
 
 def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool = False) -> DataFrame:
@@ -248,18 +248,15 @@ def _repeats(texts: DataFrame, length: int, reach: int, path: str, coded: bool =
     last of a text (doc_id, text) occur again. With ``coded``, bytes are those of word codes.
     Only this result stays below ``path``."""
     spark = texts.sparkSession
-    release_shuffles(spark)
     # Words are coded in the process that cuts them, so a task needs one Python process only.
     anchored, suffixes = _anchored(length, reach), _window_suffixes(length, CODE if coded else 1)
     if coded:
         anchored, suffixes = _on_codes(anchored), _on_codes(suffixes)
     _compare_anchors(texts, anchored, path)
     discard(spark, f"{path}/anchors")
-    release_shuffles(spark)
     _compare_open(texts, suffixes, path)
     for name in ("extents", "repeats"):
         discard(spark, f"{path}/{name}")
-    release_shuffles(spark)
     return spark.read.parquet(f"{path}/spans")
 
 
