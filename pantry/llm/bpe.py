@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from pantry.llm.batches import flat_bytes
 
@@ -20,6 +21,9 @@ MARKS = ".,;:!?)*#$%&"
 NO_RANK = np.iinfo(np.int32).max
 # White space as Unicode defines it; Python's own notion has four control characters more.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Characters outside these blocks (Latin, Greek, Cyrillic, punctuation, kana, common ideographs and
+# Hangul) may be letters in one version of Unicode and unknown in another.
+RARE = regex.compile("[^\\x00-\\u052f\\u2010-\\u2027\\u2030-\\u205e\\u3001-\\u303f\\u3041-\\u3096\\u30a1-\\u30fe\\u4e00-\\u9fa5\\uac00-\\ud7a3\\uff01-\\uff5e]")
 
 
 @cache
@@ -59,13 +63,21 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split.replace(r"\s", SPACE))
+        # Slower than Python's own functions, but with the tables of Unicode that ids are defined by.
+        self.rare_form = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.rare_pieces = pre_tokenizers.Split(Regex(split), "removed", invert=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
 
+    def _split_rare(self, word: str) -> list[str]:
+        return [piece for piece, _ in self.rare_pieces.pre_tokenize_str(self.rare_form.normalize_str(word))]
+
     def split(self, word: str) -> list[str]:
         """The pieces of a text without white space; a special token starts with a NUL mark."""
         if "<|" not in word and "Σ" not in word:
+            if not word.isascii() and RARE.search(word):
+                return self._split_rare(word)
             word = unicodedata.normalize("NFC", word).lower()
             letters = word.rstrip(MARKS)
             if letters.isalpha():
@@ -75,6 +87,8 @@ class WordEncoder:
         for part in self.specials.split(word):
             if part in self.special:
                 out.append("\0" + part)
+            elif RARE.search(part):
+                out += self._split_rare(part)
             elif part:
                 out += self.pieces.findall(_lower(unicodedata.normalize("NFC", part)))
         return out
@@ -85,8 +99,7 @@ class WordEncoder:
         return np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
 
     def _merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Merges the pair of
-        lowest rank in every piece, until no piece has a pair left that can merge."""
+        """Merges the pair of lowest rank in every piece, until no piece has a pair left that can merge."""
         data, at = flat_bytes(pieces)
         symbols = self.inner[data]
         symbols[at[1:] - 1] = self.final[data[at[1:] - 1]]

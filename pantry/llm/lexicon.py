@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from pantry.llm.batches import flat_bytes, text_slices
 from pantry.llm.bpe import WordEncoder, split_words
+from pantry.llm.storage import write_file
+from pantry.session import new_run_dir, save_rows
 
-# The most frequent words that the lexicon takes: some megabytes in all, whatever the corpus.
+# The most words that the lexicon takes, and the most bytes of one: some megabytes in all,
+# whatever the corpus. Other words are merged pair by pair.
 LEXICON_WORDS = 1 << 16
+WORD_BYTES = 64
+# Classes of counts for each doubling.
+CLASSES = 16
 SLICE = 32 << 20
-from pantry.llm.storage import write_file
-from pantry.session import new_run_dir
 
 
 @cache
@@ -139,7 +143,10 @@ def _mapped(name: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, tokenizer: str, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words of all texts, in the form that the vocabulary splits."""
+    """The most frequent words of all texts, in the form that the vocabulary splits.
+
+    Words are chosen by classes of counts, as many whole classes as hold ``limit`` words or fewer,
+    so only a small table of classes and then the chosen words leave the executors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
@@ -151,9 +158,16 @@ def frequent_words(docs: DataFrame, tokenizer: str, limit: int = LEXICON_WORDS)
             total = words.group_by("word").aggregate([("n", "sum")]).select(["word", "n_sum"]).rename_columns(["word", "n"])
             yield from total.to_batches()
 
-    words = docs.select("text").mapInArrow(count, "word string, n long").where("word not like '\0%'")
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [row.word for row in top.select("word").collect()]
+    found = docs.select("text").mapInArrow(count, "word string, n long").where(f"word not like '\0%' and octet_length(word) <= {WORD_BYTES}")
+    words = save_rows(found.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    level = F.floor(F.log2("n") * CLASSES)
+    least, total = None, 0
+    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row.level
+    return [] if least is None else [row.word for row in words.where(level >= least).select("word").collect()]
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
@@ -162,7 +176,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXI
     Returns doc_id, ids (binary: little-endian unsigned 32-bit integers), n_tokens and decoded
     (binary: UTF-8), which joins the vocabulary's own names of the tokens by single spaces.
     ``tokenizer`` is the path of a tokenizer file that every executor has. The lexicon holds
-    the ``lexicon_words`` most frequent words of all documents; Spark ships its file to each
+    up to ``lexicon_words`` of the most frequent words of all documents; Spark ships its file to each
     executor once. It only saves work: the ids are the same with any lexicon. Null and empty
     texts have no ids. Other columns are ignored.
     """

@@ -30,6 +30,25 @@ def test_word_encoder_equals_the_library():
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_word_encoder_equals_the_library_on_rare_characters():
+    # Made up: letters and marks of all scripts, some unknown to older versions of Unicode.
+    rng, codes = np.random.default_rng(5), np.array([c for c in range(1, 0x323B0) if not 0xD800 <= c < 0xE000])
+    texts = ["a" + chr(c) + "b" for c in codes[::7].tolist()]
+    texts += ["".join(map(chr, rng.choice(codes, rng.integers(1, 9)))) for _ in range(20000)]
+    ids, at = WordEncoder(WORDS).encode(pa.array(texts))
+    expected = Tokenizer.from_file(WORDS).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids for e in expected]
+
+
+def test_frequent_words_are_chosen_by_count_up_to_a_limit(spark):
+    texts = ["the cat the dog", "the cat " + "x" * 100, None, "the <|endoftext|> bird"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert set(lexicon.frequent_words(docs, WORDS, 2)) == {"the", "cat"}
+    assert set(lexicon.frequent_words(docs, WORDS, 3)) == {"the", "cat"}  # dog and bird tie, and only one has room
+    assert set(lexicon.frequent_words(docs, WORDS, 9)) == {"the", "cat", "dog", "bird"}
+    assert lexicon.frequent_words(docs, WORDS, 0) == []
+
+
 def test_byte_encoding_equals_the_library():
     texts, library = mixed_texts(), Tokenizer.from_file(BYTES)
     ids, sizes = token_files.encode_texts(pa.array(texts), BYTES)
