@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantry.session import created_here
@@ -25,11 +26,35 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def _with_places(docs: DataFrame) -> DataFrame | None:
+    """``docs`` with the file and the place in it that each row was read from, or None where rows
+    do not come straight from files, or one row of a file gives several."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+        placed = docs.select("*", origin["file_path"].alias("row_file"), origin["row_index"].alias("row_place"))
+    except AnalysisException:
+        return None
+    # Only file names and numbers are read and shuffled here.
+    repeated = placed.groupBy("row_file", "row_place").count().where("count > 1 or row_place is null")
+    return placed if repeated.isEmpty() else None
+
+
 def with_row_keys(docs: DataFrame, path: str) -> DataFrame:
-    """Saves ``docs`` with a column ROW_KEY that tells all rows apart, repeated ones and those
-    without an id too, and reads it back, so a row keeps its key however often it is read."""
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    """``docs`` with a column ROW_KEY that tells all rows apart, repeated ones and those without an
+    id too. A row keeps its key however often it is read.
+
+    Rows of Parquet files are numbered by file and place, so no copy of them is needed. Others are
+    saved at ``path`` with their keys and read back."""
+    placed = _with_places(docs)
+    if placed is None:
+        docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+        return docs.sparkSession.read.parquet(path)
+    # One row per file, as many as Spark's driver lists to plan the scan.
+    number = F.row_number().over(Window.orderBy("row_file")).cast("long")
+    placed.select("row_file").distinct().withColumn("row_number", number).write.parquet(path)
+    files = docs.sparkSession.read.parquet(path)
+    key = F.shiftleft("row_number", 40) + F.col("row_place")
+    return placed.join(F.broadcast(files), "row_file").select(*[F.col(f"`{c}`") for c in docs.columns], key.alias(ROW_KEY))
 
 
 def with_own_names(docs: DataFrame) -> DataFrame:
