@@ -29,10 +29,11 @@ def _modulo(value: Column) -> Column:
 
 
 def _exact_lanes(text: Column) -> list[Column]:
-    """Sums of paragraph hashes, each lane with its own hash function."""
+    """Sums of paragraph hashes, each lane with its own hash function: its number seeds the hash
+    of the paragraph, so paragraphs that collide in one lane do not in the others."""
 
     def lane(number: int) -> Column:
-        return F.aggregate(F.split(text, "\n"), F.lit(0).cast("long"), lambda total, p: _modulo(total + _modulo(F.xxhash64(p, F.lit(number)))))
+        return F.aggregate(F.split(text, "\n"), F.lit(0).cast("long"), lambda total, p: _modulo(total + _modulo(F.xxhash64(F.lit(number), p))))
 
     return [lane(k) for k in range(EXACT_LANES)]
 

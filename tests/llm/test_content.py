@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from pantry.llm import chat, fingerprints, neighbours, toxicity
@@ -105,3 +106,13 @@ def test_chat_parts_and_escapes(spark):
     learnt = [chat.unescape(r.text[m.start : m.end]) for r in turns for m in r.mask]
     assert learnt == [said[1]]
     assert chat.summarize(formatted).count() == 2
+
+
+def test_exact_lanes_add_up_independent_paragraph_hashes(odd_docs):
+    seeds = [xxhash.xxh64_intdigest(k.to_bytes(4, "little"), 42) for k in range(fingerprints.EXACT_LANES)]
+    found = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(odd_docs, ["doc_id"]).collect()}
+    for row in odd_docs.select("doc_id", "text").collect():
+        parts = (row.text or "").encode().split(b"\n")
+        expected = [sum(xxhash.xxh64_intdigest(p, seed) for p in parts) % fingerprints.MODULUS for seed in seeds]
+        assert found.pop(row.doc_id)[: fingerprints.EXACT_LANES] == expected
+    assert not found
