@@ -56,6 +56,20 @@ def test_byte_encoding_equals_the_library():
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_byte_encoding_equals_the_library_beside_any_character():
+    # Made up: characters of many scripts beside a letter, a space, a digit, a line end and a mark.
+    texts, library = [f"a{c}b {c} 1{c}\n{c}.{c}'s" for c in map(chr, range(1, 0x3100))], Tokenizer.from_file(BYTES)
+    ids, sizes = token_files.encode_texts(pa.array(texts), BYTES)
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_words_are_encoded_once_whatever_marks_follow():
+    token_files._known.clear()
+    token_files.encode_texts(pa.array(["so word, word. word; word\nword: 12word", "(word) word!"]), BYTES)
+    assert set(token_files._known[BYTES]) == {"so", " word", "word", ",", ".", ";", "\n", ":", " 12", "(", ")", "!"}
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "corpus"])
 def test_lexicon_encodes_and_decodes_like_the_library(request, table):
     docs, library = request.getfixturevalue(table), Tokenizer.from_file(WORDS)
